@@ -13,6 +13,10 @@ which breaks on a column of billions of values. ``exact_quantiles`` instead:
 Every step is a grouped aggregate or a window over a bracket holding about
 2 x 4 / accuracy of the group's values, so no task holds a whole column, and
 heavy ties collapse into one counted value.
+
+Small inputs take a shortcut: the largest group is counted first, and when it
+holds at most ``in_task_limit`` values, Spark's exact ``percentile`` (one
+pass, each group's values in one task) is used, as that bound is checked.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
     accuracy: int = 100_000,
+    in_task_limit: int = 2_000_000,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group (nulls ignored).
 
@@ -46,6 +51,14 @@ def exact_quantiles(
         base = base.withColumn(_GROUP, F.lit(0))
     base = base.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
+    largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= in_task_limit:
+        small_out = base.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile("v", [float(p) for p in probs]).alias("_qs")
+        )
+        small_out = small_out.select(*keys, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
+        return small_out.drop(_GROUP) if not group_cols else small_out
+
     margin = 4.0 / accuracy
     lo_fracs = [max(p - margin, 0.0) for p in probs]
     hi_fracs = [min(p + margin, 1.0) for p in probs]
