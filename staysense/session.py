@@ -35,15 +35,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    directory (the cluster's shared table storage) is set as the checkpoint
+    folder, never a machine-local temporary folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staysense_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    return d.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
