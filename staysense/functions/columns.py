@@ -17,8 +17,8 @@ def col(c: str | Column) -> Column:
 def round_even(c: str | Column, digits: int) -> Column:
     """Round half to even at ``digits`` decimals, the way NumPy rounds money.
 
-    ``rint(x * 10^d) / 10^d`` works on the binary double, so 1.005 rounds to
-    1.0 and 2.675 to 2.67, as floating-point arithmetic would.
+    ``rint(x * 10^d) / 10^d`` works on the scaled binary double, so ties
+    are decided on that product: 0.125 gives 0.12, 0.375 gives 0.38.
     """
     scale = float(10**digits)
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
