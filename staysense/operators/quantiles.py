@@ -37,9 +37,14 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = 100_000,
     in_task_limit: int = 2_000_000,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group (nulls ignored).
 
+    ``size_bound``, when given, is a known upper bound on any group's size
+    (for example the source table's row count); it replaces the counting
+    pass that picks between the one-pass and the bracketed method.
+
     Returns one row per group with the group columns, ``n`` (non-null count)
     and one column per probability (named by ``names``, default ``q0, q1..``),
     each interpolated linearly between the closest ranks.
@@ -51,7 +56,10 @@ def exact_quantiles(
         base = base.withColumn(_GROUP, F.lit(0))
     base = base.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
-    largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    if size_bound is not None:
+        largest = size_bound
+    else:
+        largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
     if largest is None or largest <= in_task_limit:
         small_out = base.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.percentile("v", [float(p) for p in probs]).alias("_qs")

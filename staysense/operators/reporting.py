@@ -229,9 +229,12 @@ def high_value_skips(evals: DataFrame, approximate: bool = False) -> DataFrame:
     """Per week, Skip rows whose savings exceed the week's 75th percentile
     of Skip savings (exact and interpolated, or approximate)."""
     skips = with_decision(evals).where(F.col("decision_norm") == "Skip")
-    q = (approx_quantiles if approximate else exact_quantiles)(
-        skips, "savings_inr", [0.75], group_cols=["eval_week"], names=["cutoff"]
-    )
+    if approximate:
+        q = approx_quantiles(skips, "savings_inr", [0.75], group_cols=["eval_week"], names=["cutoff"])
+    else:
+        q = exact_quantiles(
+            skips, "savings_inr", [0.75], group_cols=["eval_week"], names=["cutoff"], size_bound=evals.count()
+        )
     j = skips.join(q.select("eval_week", "cutoff"), "eval_week")
     above = F.col("savings_inr") > F.col("cutoff")
     agg = j.groupBy("eval_week", "cutoff").agg(
