@@ -7,6 +7,7 @@ stays lazy except the fill values, which are a handful of scalars.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,19 @@ class Inputs:
             self._fills[name] = fill_values(median_fills({name: self.cat[name]}), name)
         return self._fills[name]
 
+    def prefetch_fills(self, names=MEDIAN_FILLED_TABLES) -> None:
+        """Compute several tables' fill values as concurrent Spark jobs."""
+        todo = [n for n in names if n not in self._fills]
+        if len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                for n, v in zip(todo, pool.map(lambda t: fill_values(median_fills({t: self.cat[t]}), t), todo)):
+                    self._fills[n] = v
+        for n in todo:
+            self.table_fills(n)
+
     @property
     def fills(self) -> dict[str, dict[str, float]]:
+        self.prefetch_fills()
         return {t: self.table_fills(t) for t in MEDIAN_FILLED_TABLES}
 
     @cached_property
@@ -86,6 +98,7 @@ class Inputs:
 
     @cached_property
     def standin_forecasts(self) -> DataFrame:
+        self.prefetch_fills()
         return fc.standin_forecasts(
             self.cat["property_master"], self.demand_features, self.occupancy_features, self.price_history
         )
