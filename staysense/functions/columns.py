@@ -24,6 +24,16 @@ def round_even(c: str | Column, digits: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def exact_mean(c: str | Column, digits: int) -> Column:
+    """Mean of a money or rate column, rounded half to even at ``digits``.
+
+    An aggregate. Values are summed as decimals (8 places), so the sum does
+    not depend on the order rows meet in, and a mean lying exactly halfway
+    (8790.345 of four quotes) rounds the same way on every partitioning.
+    """
+    return F.bround(F.avg(col(c).cast("decimal(30,8)")), digits).cast("double")
+
+
 def clip(c: str | Column, lo: float, hi: float) -> Column:
     """``least(greatest(x, lo), hi)`` that keeps a null input null."""
     x = col(c)

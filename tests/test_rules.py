@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from staysense.functions.columns import indian_grouping, round_even
+from staysense.functions.columns import exact_mean, indian_grouping, round_even
 from staysense.operators import blocking as bk
 from staysense.operators import features as fe
 from staysense.operators import forecast as fc
@@ -166,6 +166,15 @@ def test_round_half_even_on_binary_values(spark):
     assert [r.y for r in df.select(round_even("x", 2).alias("y")).collect()] == [1.0, 0.38, 0.12]
 
 
+def test_exact_mean_breaks_ties_to_even_on_any_partitioning(spark):
+    # 8790.345 and 0.4675 lie exactly halfway; half-even gives 8790.34 and 0.468.
+    rows = [(8790.34, 0.45), (8790.35, 0.485), (8790.35, 0.47), (8790.34, 0.465)]
+    for parts in (1, 2, 4):
+        df = spark.createDataFrame(rows, "rate double, pct double").repartition(parts)
+        r = one(df.agg(exact_mean("rate", 2).alias("rate"), exact_mean("pct", 3).alias("pct")))
+        assert (r.rate, r.pct) == (8790.34, 0.468)
+
+
 def test_exact_quantiles_match_bracketed_path(spark):
     # Values with heavy ties and an odd count, made up for the test.
     vals = [(g, float(v)) for g in ("a", "b") for v in list(range(1, 1002)) + [500] * 300]
