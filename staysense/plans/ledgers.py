@@ -189,8 +189,11 @@ def weekly_rebooking_run(
         cat["confirmed_bookings"], cat["rate_snapshots"], cat["room_mapping"], cat["supplier_reliability"], refs
     )
     eval_week = F.lit(week).cast("date") if week is not None else monday_of("ref_date")
+    # One row per pair: the highest saving wins, then the lower new cost.
+    payload = F.struct(*[c for c in d.columns if c not in ("booking_id", "new_supplier")])
+    ranked = F.struct((-F.col("savings_inr")).alias("_s"), F.col("new_cost_inr").alias("_c"), payload.alias("r"))
     best = d.withColumn("eval_week", eval_week).groupBy("booking_id", "new_supplier", "eval_week").agg(
-        F.min(F.struct((-F.col("savings_inr")).alias("_s"), F.col("new_cost_inr").alias("_c"), F.struct(*[c for c in d.columns if c not in ("booking_id", "new_supplier")]).alias("r"))).alias("b")
+        F.min(ranked).alias("b")
     )
     rows = best.select("booking_id", "new_supplier", "eval_week", "b.r.*").select(
         "booking_id",
