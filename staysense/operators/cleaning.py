@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,11 +123,32 @@ def fill_values(fills: DataFrame, table_name: str) -> dict[str, float]:
     return {r["column_name"]: r["median_value"] for r in rows if r["median_value"] is not None}
 
 
-def fill_medians(df: DataFrame, values: Mapping[str, float], columns: Sequence[str] | None = None) -> DataFrame:
+def fill_map(fills: DataFrame, table_name: str) -> Column:
+    """The fill values of one table as a lazy column -> median map.
+
+    The map is a scalar subquery over ``median_fills``: it runs only if the
+    query that uses it still needs a filled column after column pruning, and
+    its handful of entries never pass through the driver.
+    """
+    entries = fills.where(F.col("table_name") == table_name).select("column_name", "median_value")
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median_value")))).scalar()
+
+
+def fill_medians(
+    df: DataFrame, values: Mapping[str, float] | Column, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Replace nulls with the given medians; filled columns become doubles.
 
-    With ``columns``, only those columns are filled (and cast to double).
+    ``values`` is a dict, or a map column from ``fill_map`` (which needs
+    ``columns``). With ``columns``, only those columns are filled (and cast
+    to double).
     """
+    if isinstance(values, Column):
+        if columns is None:
+            raise ValueError("filling from a map column needs the column list")
+        return df.withColumns(
+            {c: F.coalesce(F.col(c).cast("double"), values[c]) for c in columns if c in df.columns}
+        )
     targets = [c for c in (columns if columns is not None else values.keys()) if c in df.columns]
     return df.withColumns(
         {

@@ -89,7 +89,7 @@ def clean_signals(signals: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     )
 
 
-def clean_daily(daily: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+def clean_daily(daily: DataFrame, fills: Mapping[str, float] | Column) -> DataFrame:
     """Daily hotel rows, one per (hotel, date), with requests and rooms sold
     filled with their medians."""
     return fill_medians(daily_rows(daily), fills, ["booking_requests", "rooms_sold"])

@@ -10,11 +10,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from staysense.operators import features as fe
 from staysense.operators import forecast as fc
-from staysense.operators.cleaning import MEDIAN_FILLED_TABLES, daily_rows, fill_values, median_fills
+from staysense.operators.cleaning import MEDIAN_FILLED_TABLES, daily_rows, fill_map, fill_values, median_fills
 from staysense.sources.catalog import Catalog
 
 
@@ -23,6 +23,7 @@ class Inputs:
         self.spark = spark
         self.cat = data_dir if isinstance(data_dir, Catalog) else Catalog(spark, data_dir)
         self._fills: dict[str, dict[str, float]] = {}
+        self._fill_maps: dict[str, Column] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.cat[name]
@@ -47,6 +48,12 @@ class Inputs:
         for n in todo:
             self.table_fills(n)
 
+    def fill_map(self, name: str) -> Column:
+        """The same fill values as a lazy map column (see ``fill_map``)."""
+        if name not in self._fill_maps:
+            self._fill_maps[name] = fill_map(median_fills({name: self.cat[name]}), name)
+        return self._fill_maps[name]
+
     @property
     def fills(self) -> dict[str, dict[str, float]]:
         self.prefetch_fills()
@@ -58,7 +65,9 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return fe.clean_daily(self.cat["property_daily"], self.table_fills("property_daily"))
+        # Lazy: most jobs on the daily series use only unfilled columns, and
+        # then the median job is pruned away with them.
+        return fe.clean_daily(self.cat["property_daily"], self.fill_map("property_daily"))
 
     @cached_property
     def daily_raw_rows(self) -> DataFrame:
@@ -98,7 +107,7 @@ class Inputs:
 
     @cached_property
     def standin_forecasts(self) -> DataFrame:
-        self.prefetch_fills()
+        self.prefetch_fills(("city_demand_signals", "rate_snapshots"))
         return fc.standin_forecasts(
             self.cat["property_master"], self.demand_features, self.occupancy_features, self.price_history
         )
