@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staysense.config import REPORTING, ReportRules
-from staysense.functions.columns import normalized_decision, round_even
+from staysense.functions.columns import exact_mean, normalized_decision, round_even
 from staysense.operators.quantiles import approx_quantiles, exact_quantiles
 from staysense.session import attach_scalars
 
@@ -190,7 +190,7 @@ def rebooking_summary(evals: DataFrame) -> DataFrame:
         F.count_if(rb).alias("rebooked"),
         money_sum(F.when(rb, F.col("savings_inr"))).alias("_s"),
         money_sum(F.when(rb, F.col("estimated_penalty_inr"))).alias("_p"),
-        F.avg(F.when(rb, F.col("confidence"))).alias("_c"),
+        exact_mean(F.when(rb, F.col("confidence")), 3).alias("_c"),
     )
     net = F.coalesce(F.col("_s"), F.lit(0)) - F.coalesce(F.col("_p"), F.lit(0))
     return agg.select(
@@ -206,7 +206,7 @@ def rebooking_summary(evals: DataFrame) -> DataFrame:
         F.when(F.col("rebooked") > 0, round_even(net.cast("double") / F.col("rebooked"), 2))
         .otherwise(0.0)
         .alias("margin_per_rebooking"),
-        F.coalesce(round_even("_c", 3), F.lit(0.0)).alias("avg_confidence"),
+        F.coalesce(F.col("_c"), F.lit(0.0)).alias("avg_confidence"),
     )
 
 
