@@ -44,22 +44,27 @@ def text_columns(df: DataFrame) -> list[str]:
 def daily_rows(daily: DataFrame) -> DataFrame:
     """One row per (hotel, date). Rows equal on that key are copies.
 
-    Rows are clustered by hotel first, so the de-duplication and every later
-    per-hotel window share one shuffle.
+    Copies collapse map-side before the shuffle on (hotel, date), so a hotel
+    with many repeated rows never sends them all to one task; later
+    per-hotel windows shuffle only the de-duplicated days.
     """
-    return daily.repartition("property_id").dropDuplicates(["property_id", "date"])
+    return daily.dropDuplicates(["property_id", "date"])
 
 
 def signal_rows(signals: DataFrame) -> DataFrame:
-    """One row per (city, date) of the city demand signals."""
-    return signals.repartition("city").dropDuplicates(["city", "date"])
+    """One row per (city, date) of the city demand signals, collapsed
+    map-side before the shuffle on (city, date)."""
+    return signals.dropDuplicates(["city", "date"])
 
 
-def current_quotes(rates: DataFrame, cluster: Sequence[str] | None = SERIES_KEY) -> DataFrame:
+def current_quotes(rates: DataFrame, cluster: Sequence[str] | None = None) -> DataFrame:
     """The latest-scraped quote per (hotel, supplier, room, meal plan, date).
 
-    Exact repeats collapse too. ``cluster`` names the columns to shuffle on,
-    chosen to match the next operator's grouping (a rate series by default).
+    Exact repeats collapse too. The latest scrape is a partial ``max_by``,
+    combined map-side and shuffled on the full quote key (which includes the
+    date), so a series scraped far more often than others is spread over
+    many tasks. ``cluster`` shuffles the raw rows on fewer columns first;
+    use it only where every such group is known to be small.
     """
     df = rates.repartition(*cluster) if cluster else rates
     others = [c for c in rates.columns if c not in QUOTE_KEY]

@@ -148,7 +148,7 @@ def cheaper_offers(
     """
     asof = asof_snapshot(active.select("booking_id", "property_id", "stay_checkin_date"), rates)
     a = active.join(asof.select("booking_id", "asof_date"), "booking_id").where(F.col("asof_date").isNotNull())
-    quotes = current_quotes(rates, cluster=None).where(F.col("availability_flag") == 1).select(
+    quotes = current_quotes(rates).where(F.col("availability_flag") == 1).select(
         "property_id",
         F.col("supplier_id").alias("new_supplier"),
         "standard_room_type",
