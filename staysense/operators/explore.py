@@ -140,6 +140,50 @@ def supplier_rate_trend(rates: DataFrame) -> DataFrame:
     )
 
 
+def supplier_quote_freshness(rates: DataFrame) -> DataFrame:
+    """Feed health of each supplier and hotel: quotes, scrape dates, days
+    since the last scrape and the share of quotes captured after their
+    snapshot date.
+
+    Days since the last scrape count from the latest snapshot date of the
+    whole table, a one-row aggregate broadcast to every group. Exact repeated
+    rows count once; they are combined map-side by a full-row de-duplication
+    whose shuffle spreads on every column, so a hotel or supplier holding a
+    large share of the quotes still splits across tasks, and the second
+    shuffle carries one partial row per group and partition.
+    """
+    lag = F.datediff(F.to_date("captured_at"), F.col("snapshot_date"))
+    per_group = (
+        rates.dropDuplicates()
+        .withColumn("_lag", lag)
+        .groupBy("supplier_id", "property_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("quotes"),
+            F.countDistinct("snapshot_date").cast("long").alias("scrape_dates"),
+            F.min("snapshot_date").alias("first_snapshot_date"),
+            F.max("snapshot_date").alias("last_snapshot_date"),
+            F.max("captured_at").alias("last_captured_at"),
+            F.sum(F.when(F.col("_lag") >= 1, 1).otherwise(0)).cast("long").alias("late_quotes"),
+            F.count("_lag").alias("_timed"),
+            F.max("_lag").alias("max_capture_lag_days"),
+        )
+    )
+    latest = rates.agg(F.max("snapshot_date").alias("_latest"))
+    return attach_scalars(per_group, latest).select(
+        "supplier_id",
+        "property_id",
+        "quotes",
+        "scrape_dates",
+        "first_snapshot_date",
+        "last_snapshot_date",
+        "last_captured_at",
+        F.datediff("_latest", "last_snapshot_date").alias("days_since_last_scrape"),
+        "late_quotes",
+        (F.col("late_quotes") / F.when(F.col("_timed") > 0, F.col("_timed"))).alias("late_share"),
+        "max_capture_lag_days",
+    )
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = DAILY_NUMERIC) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both
     are present; null for a constant column or fewer than two rows. One

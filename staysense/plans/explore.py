@@ -87,6 +87,12 @@ def supplier_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.supplier_rate_trend(Catalog(spark, data_dir)["rate_snapshots"])
 
 
+def supplier_quote_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and hotel, days since the last scrape and the share of
+    late scrapes, to watch the quote feed."""
+    return ex.supplier_quote_freshness(Catalog(spark, data_dir)["rate_snapshots"])
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of each pair of numeric daily columns."""
     return ex.correlation_matrix(Catalog(spark, data_dir)["property_daily"])
