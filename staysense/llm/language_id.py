@@ -27,6 +27,12 @@ FLUSH = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
+def grams_of(word: str, n: int) -> list[str]:
+    """The word's n-grams; longer ones than single characters see where it begins and ends."""
+    framed = f"<{word}>" if n > 1 else word
+    return [framed[i : i + n] for i in range(len(framed) - n + 1)]
+
+
 @dataclass
 class Model:
     """Log frequency per language of the most frequent words and n-grams."""
@@ -39,9 +45,8 @@ class Model:
 
     def unseen(self, word: str) -> np.ndarray:
         """Mean log frequency of the word's longest known n-grams; 0 in every language if it has none."""
-        framed = f"<{word}>"
         for n in GRAM_LENGTHS:
-            known = [at for i in range(len(framed) - n + 1) if (at := self.grams.get(framed[i : i + n])) is not None]
+            known = [at for gram in grams_of(word, n) if (at := self.grams.get(gram)) is not None]
             if known:
                 return self.gram_logs[known].mean(axis=0)
         return np.zeros(len(self.languages))
@@ -96,10 +101,9 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
         counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for language, word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                framed, own = f"<{word}>", counts[language]
                 for length in GRAM_LENGTHS:
-                    for i in range(len(framed) - length + 1):
-                        own[framed[i : i + length]] += n
+                    for gram in grams_of(word, length):
+                        counts[language][gram] += n
             if sum(map(len, counts.values())) > FLUSH:
                 yield table(counts)
                 counts.clear()

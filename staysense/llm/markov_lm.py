@@ -34,8 +34,8 @@ SENT_WORDS = 1 << 17
 """Words whose counts every task gets; the counts of rarer ones are joined."""
 SEGMENT = 1024
 """Training sequences are cut to this length; scoring never cuts."""
-BATCH_TOKENS = 1 << 19
-FLUSH = 500_000
+BATCH_TOKENS = 1 << 18
+FLUSH = 200_000
 END = b""
 SEED = 7
 
@@ -144,7 +144,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             spelled += new
             out = {f.split()[0]: [] for f in ENCODED.split(", ")}
             for row in rows:
-                own, often = row[row < OWN_SYMBOLS], row[row < frequent]
+                own, often = row[row < min(OWN_SYMBOLS, frequent)], row[row < frequent]
                 row_symbols = symbols[row]
                 rare, n = np.unique(row[row >= frequent], return_counts=True)
                 own_log = logs[own].sum()
