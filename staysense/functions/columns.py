@@ -40,21 +40,6 @@ def clip(c: str | Column, lo: float, hi: float) -> Column:
     return F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
-def least_keep_null(*cols: Column) -> Column:
-    """``least`` that is null when any input is null (Spark's skips nulls)."""
-    any_null = None
-    for c in cols:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    return F.when(any_null, F.lit(None)).otherwise(F.least(*cols))
-
-
-def greatest_keep_null(*cols: Column) -> Column:
-    any_null = None
-    for c in cols:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    return F.when(any_null, F.lit(None)).otherwise(F.greatest(*cols))
-
-
 def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
     """``num / den`` when ``den`` is positive, else 0 (never divides by zero)."""
     d = col(den)

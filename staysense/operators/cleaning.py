@@ -81,16 +81,13 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def median_fills(
-    tables: Mapping[str, DataFrame], approximate: bool = False, in_task_limit: int = 2_000_000
+    tables: Mapping[str, DataFrame], approximate: bool = False
 ) -> DataFrame:
     """Median fill value and null count of each numeric column that has nulls.
 
-    Exact repeated rows count once. The table's row count (read from file
-    metadata) bounds every column's value count: within ``in_task_limit``
-    one aggregate gives null counts and exact medians; above it the medians
-    come from ``exact_quantiles``' bracketed method, so no task holds a
-    whole column. With ``approximate`` a one-pass ``percentile_approx`` is
-    used instead.
+    Exact repeated rows count once. The medians come from ``exact_quantiles``,
+    so no task holds a whole column. With ``approximate`` a one-pass
+    ``percentile_approx`` is used instead.
     """
     parts = []
     for name, df in tables.items():
@@ -98,19 +95,10 @@ def median_fills(
         if not cols:
             continue
         long = _long_numeric(df.dropDuplicates(), cols)
-        bound = df.count()
-        if not approximate and bound <= in_task_limit:
-            stats = long.groupBy("column_name").agg(
-                F.count_if(F.col("v").isNull()).alias("filled"),
-                F.percentile("v", 0.5).alias("median_value"),
-            )
-        else:
-            nulls = long.groupBy("column_name").agg(F.count_if(F.col("v").isNull()).alias("filled"))
-            q = (approx_quantiles if approximate else exact_quantiles)(
-                long, "v", [0.5], group_cols=["column_name"], names=["median_value"],
-                **({} if approximate else {"in_task_limit": in_task_limit, "size_bound": bound}),
-            )
-            stats = nulls.join(q.select("column_name", "median_value"), "column_name", "left")
+        nulls = long.groupBy("column_name").agg(F.count_if(F.col("v").isNull()).alias("filled"))
+        quantiles = approx_quantiles if approximate else exact_quantiles
+        q = quantiles(long, "v", [0.5], group_cols=["column_name"], names=["median_value"])
+        stats = nulls.join(q.select("column_name", "median_value"), "column_name", "left")
         parts.append(
             stats.where(F.col("filled") > 0).select(
                 F.lit(name).alias("table_name"), "column_name", "median_value", F.col("filled").cast("long")

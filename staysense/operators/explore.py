@@ -37,7 +37,7 @@ def describe(df: DataFrame, cols: Sequence[str] = DAILY_NUMERIC) -> DataFrame:
         F.max("v").alias("max"),
     )
     q = exact_quantiles(
-        long, "v", [0.25, 0.5, 0.75], group_cols=["column_name"], names=["p25", "p50", "p75"], size_bound=df.count()
+        long, "v", [0.25, 0.5, 0.75], group_cols=["column_name"], names=["p25", "p50", "p75"]
     )
     return basic.join(q.drop("n"), "column_name", "left").select(
         "column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
@@ -118,7 +118,7 @@ def rate_distribution(rates: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of quoted rates per room type."""
     r = rates.where(F.col("net_rate_inr").isNotNull()).select("standard_room_type", "net_rate_inr")
     q = exact_quantiles(
-        r, "net_rate_inr", [0.25, 0.5, 0.75], ["standard_room_type"], ["q1", "median", "q3"], size_bound=rates.count()
+        r, "net_rate_inr", [0.25, 0.5, 0.75], ["standard_room_type"], ["q1", "median", "q3"]
     )
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = r.join(q, "standard_room_type")

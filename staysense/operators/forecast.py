@@ -234,7 +234,7 @@ def regression_metrics(pairs: DataFrame, actual: str = "actual", predicted: str
     return agg.select(
         round_even("mae", 4).alias("mae"),
         round_even(F.sqrt("mse"), 4).alias("rmse"),
-        round_even(1 - F.col("sse") / (F.col("_var") * F.col("_n")), 4).alias("r2"),
+        round_even(1 - F.try_divide("sse", F.col("_var") * F.col("_n")), 4).alias("r2"),
         round_even(100 * F.col("_ape"), 2).alias("mape"),
     )
 

@@ -6,17 +6,14 @@ which breaks on a column of billions of values. ``exact_quantiles`` instead:
 1. takes ``percentile_approx`` brackets around each wanted rank (rank error at
    most n / accuracy),
 2. counts the values below each bracket (checking the bracket really holds the
-   ranks; if not, it falls back to the whole range),
+   ranks; only a group of under accuracy / 4 values can miss, as there the
+   next rank may lie further off than the margin, and its whole range is used),
 3. counts the distinct values inside the bracket and walks their running
    counts to the exact ranks, interpolating linearly at position q x (n - 1).
 
 Every step is a grouped aggregate or a window over a bracket holding about
 2 x 4 / accuracy of the group's values, so no task holds a whole column, and
-heavy ties collapse into one counted value.
-
-Small inputs take a shortcut: the largest group is counted first, and when it
-holds at most ``in_task_limit`` values, Spark's exact ``percentile`` (one
-pass, each group's values in one task) is used, as that bound is checked.
+heavy ties collapse into one counted value. The method is the same at every size.
 """
 
 from __future__ import annotations
@@ -36,15 +33,9 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
     accuracy: int = 100_000,
-    in_task_limit: int = 2_000_000,
-    size_bound: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group (nulls ignored).
 
-    ``size_bound``, when given, is a known upper bound on any group's size
-    (for example the source table's row count); it replaces the counting
-    pass that picks between the one-pass and the bracketed method.
-
     Returns one row per group with the group columns, ``n`` (non-null count)
     and one column per probability (named by ``names``, default ``q0, q1..``),
     each interpolated linearly between the closest ranks.
@@ -56,17 +47,6 @@ def exact_quantiles(
         base = base.withColumn(_GROUP, F.lit(0))
     base = base.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
-    if size_bound is not None:
-        largest = size_bound
-    else:
-        largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    if largest is None or largest <= in_task_limit:
-        small_out = base.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("v", [float(p) for p in probs]).alias("_qs")
-        )
-        small_out = small_out.select(*keys, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
-        return small_out.drop(_GROUP) if not group_cols else small_out
-
     margin = 4.0 / accuracy
     lo_fracs = [max(p - margin, 0.0) for p in probs]
     hi_fracs = [min(p + margin, 1.0) for p in probs]

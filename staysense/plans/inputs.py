@@ -28,10 +28,6 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.cat[name]
 
-    @cached_property
-    def fills_frame(self) -> DataFrame:
-        return median_fills({t: self.cat[t] for t in MEDIAN_FILLED_TABLES})
-
     def table_fills(self, name: str) -> dict[str, float]:
         """Median fill values of one table's numeric columns with nulls."""
         if name not in self._fills:

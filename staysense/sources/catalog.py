@@ -104,8 +104,3 @@ def catalog_summary(catalog: Catalog, names=ALL_TABLES) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def sql_query(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
-    """Run SQL with named parameters over the registered tables."""
-    return spark.sql(query, args=params or {})

@@ -180,7 +180,7 @@ def test_exact_quantiles_match_bracketed_path(spark):
     vals = [(g, float(v)) for g in ("a", "b") for v in list(range(1, 1002)) + [500] * 300]
     df = spark.createDataFrame(vals, "g string, v double")
     small = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, "v", [0.25, 0.75], ["g"]).collect()}
-    big = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, "v", [0.25, 0.75], ["g"], accuracy=50, in_task_limit=10).collect()}
+    big = {r.g: (r.q0, r.q1) for r in exact_quantiles(df, "v", [0.25, 0.75], ["g"], accuracy=50).collect()}
     assert small == big
     n = 1301
     ordered = sorted(float(v) for v in list(range(1, 1002)) + [500] * 300)
