@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from staysense.functions.encoding import cancellation_code, city_tier_code, meal_plan_code, room_type_code
 from staysense.operators import features as fe
 from staysense.operators import forecast as fc
-from staysense.operators.cleaning import MEDIAN_FILLED_TABLES, fill_medians, fill_modes, median_fills, mode_fills
+from staysense.operators.cleaning import MEDIAN_FILLED_TABLES, fill_medians, fill_modes, fill_values, median_fills, mode_fills
 from staysense.plans.inputs import Inputs
+from staysense.session import new_run_dir
 from staysense.sources.schemas import ALL_TABLES
 
 
@@ -178,14 +179,16 @@ def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exact median fill values of the numeric columns with nulls in the
-    daily, city signal and rate tables; with ``output_dir`` the cleaned
-    tables are written there as well."""
+    daily, city signal and rate tables. The cleaned tables and the fill
+    values are written to ``output_dir``, by default a new folder under the
+    session's shared one."""
     i = Inputs(spark, data_dir)
-    if output_dir:
-        for t in MEDIAN_FILLED_TABLES:
-            fills = i.table_fills(t)
-            fill_medians(i[t].dropDuplicates(), fills).write.mode("overwrite").parquet(f"{output_dir}/{t}")
-    return median_fills({t: i[t] for t in MEDIAN_FILLED_TABLES})
+    out = output_dir or new_run_dir(spark, "impute_median")
+    median_fills({t: i[t] for t in MEDIAN_FILLED_TABLES}).write.parquet(f"{out}/fills")
+    fills = spark.read.parquet(f"{out}/fills")
+    for t in MEDIAN_FILLED_TABLES:
+        fill_medians(i[t].dropDuplicates(), fill_values(fills, t)).write.parquet(f"{out}/{t}")
+    return fills
 
 
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,14 +198,16 @@ def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Most frequent value of each text column with nulls, per table; with
-    ``output_dir`` the filled tables are written there as well."""
+    """Most frequent value of each text column with nulls, per table. The
+    cleaned tables and the fill values are written to ``output_dir``, by
+    default a new folder under the session's shared one."""
     i = Inputs(spark, data_dir)
     tables = {t: i[t] for t in ALL_TABLES}
-    modes = mode_fills(tables)
-    if output_dir:
-        values = modes.collect()
-        for t, df in tables.items():
-            fill = {r["column_name"]: r["mode_value"] for r in values if r["table_name"] == t}
-            fill_modes(df.dropDuplicates(), fill).write.mode("overwrite").parquet(f"{output_dir}/{t}")
+    out = output_dir or new_run_dir(spark, "impute_mode")
+    mode_fills(tables).write.parquet(f"{out}/fills")
+    modes = spark.read.parquet(f"{out}/fills")
+    values = modes.collect()  # one row per column
+    for t, df in tables.items():
+        fill = {r["column_name"]: r["mode_value"] for r in values if r["table_name"] == t}
+        fill_modes(df.dropDuplicates(), fill).write.parquet(f"{out}/{t}")
     return modes

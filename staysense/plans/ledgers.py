@@ -9,7 +9,6 @@ folder under the session's shared ``spark.checkpoint.dir`` is used.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +28,6 @@ from staysense.sources.catalog import catalog_summary as summarize_catalog
 from staysense.sources.ledger import LedgerStore, export_csv
 from staysense.sources.schemas import ALL_TABLES, LEDGER_TABLES
 
-log = logging.getLogger(__name__)
-
 BLOCK_KEY = ("property_id", "week_start", "block_start_date")
 EVALUATION_KEY = ("booking_id", "new_supplier", "eval_week")
 
@@ -78,8 +75,8 @@ def format_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_blocks(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Rewrite the block ledger keeping the smallest block_id per hotel and
-    block start date (rows with a null key all stay); logs counts before
-    and after."""
+    block start date (rows with a null key all stay). The row counts before
+    and after are appended to the store's ``reports/dedupe_blocks`` table."""
     store = open_store(spark, data_dir, store_root, "dedupe_blocks")
     ledger = store.read("demand_block_actions")
     keyed = F.col("property_id").isNotNull() & F.col("block_start_date").isNotNull()
@@ -93,11 +90,9 @@ def dedupe_blocks(spark: SparkSession, data_dir: str, store_root: str | None = N
     )
     before = ledger.count()
     result = store.rewrite("demand_block_actions", cleaned)
-    log.info("dedupe_blocks: %d rows before, %d after", before, result.count())
-    return result.select(
-        "block_id", "week_start", "property_id", "block_start_date", "rooms_blocked_per_night",
-        "expected_revenue_uplift_inr", "block_reason",
-    )
+    counts = spark.createDataFrame([(before, result.count())], "rows_before bigint, rows_after bigint")
+    counts.write.mode("append").parquet(f"{store.root}/reports/dedupe_blocks")
+    return result
 
 
 def purge_weeks(
@@ -149,8 +144,9 @@ def executive_report(
     blocking and rebooking summaries, missed opportunities and
     recommendations as report tables, and upserts the week's KPI row."""
     store = open_store(spark, data_dir, store_root, "executive_report")
-    c = Catalog(spark, data_dir)
-    figures = week_figures(spark, c, week)
+    # The store's ledgers, which hold what this run's earlier steps have written.
+    tables = {t: store.read(t) for t in LEDGER_TABLES} | {"property_daily": Catalog(spark, data_dir)["property_daily"]}
+    figures = week_figures(spark, tables, week)
     recs = rp.recommendations(
         figures["blocking_summary"],
         figures["rebooking_summary"],

@@ -108,7 +108,7 @@ def sellout_capture(spark: SparkSession, data_dir: str, weeks: Sequence | None =
     return rp.sellout_capture(c["property_daily"], b, _weeks(spark, b, weeks))
 
 
-def week_figures(spark: SparkSession, c: Catalog, week: dt.date) -> dict[str, DataFrame]:
+def week_figures(spark: SparkSession, c: Catalog | dict[str, DataFrame], week: dt.date) -> dict[str, DataFrame]:
     """The blocking, rebooking, capture and skip figures of one week."""
     b, e = c["demand_block_actions"], c["rebooking_evaluations"]
     wk = rp.dates_frame(spark, [week])

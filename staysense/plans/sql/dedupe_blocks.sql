@@ -1,7 +1,6 @@
 -- The block ledger keeping the smallest block_id per (hotel, block start date);
 -- rows with a null hotel or start date all stay.
-SELECT block_id, week_start, property_id, block_start_date, rooms_blocked_per_night,
-  expected_revenue_uplift_inr, block_reason
+SELECT *
 FROM demand_block_actions a
 WHERE property_id IS NULL OR block_start_date IS NULL
   OR block_id = (SELECT min(block_id) FROM demand_block_actions b

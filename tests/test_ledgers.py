@@ -1,12 +1,13 @@
 """Ledger writes are idempotent and exports round-trip."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from staysense.plans import ledgers
+from staysense.plans import features, ledgers
 from staysense.session import new_run_dir
-from staysense.sources.ledger import read_csv
+from staysense.sources.ledger import LedgerStore, read_csv
 
 
 def test_rebooking_run_appends_each_pair_once(spark, tiny):
@@ -79,3 +80,42 @@ def test_csv_export_round_trips(spark, odd):
         back = read_csv(spark, os.path.join(out, table), table).select(*original.columns)
         assert n == original.count()
         assert original.exceptAll(back).count() == 0 and back.exceptAll(original).count() == 0
+
+
+def test_unfinished_generations_are_passed_over(spark):
+    """A seed and a rewrite that stopped part-way leave folders without a success marker."""
+    store = LedgerStore(spark, new_run_dir(spark, "test-stopped").removeprefix("file:"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    os.makedirs(f"{store.root}/t/gen=000001/_temporary")
+    assert not store.exists("t")
+    store.seed("t", rows)
+    os.makedirs(f"{store.root}/t/gen=000003/_temporary")
+    assert store.read("t").count() == 2
+    assert store.append_new("t", rows.unionByName(spark.createDataFrame([(3, "c")], rows.schema)), ["id"]).count() == 1
+    assert store.rewrite("t", store.read("t").where("id > 1")).count() == 2
+    assert store.generations("t") == ["gen=000002", "gen=000004"]
+
+
+def test_dedupe_reports_its_counts(spark, odd):
+    root = new_run_dir(spark, "test-dedupe-counts")
+    before = ledgers.Catalog(spark, odd)["demand_block_actions"].count()
+    after = ledgers.dedupe_blocks(spark, odd, store_root=root).count()
+    assert ledgers.dedupe_blocks(spark, odd, store_root=root).count() == after
+    counts = {tuple(r) for r in spark.read.parquet(f"{root}/reports/dedupe_blocks").collect()}
+    assert counts == {(before, after), (after, after)}
+
+
+def test_reports_agree_with_the_kpi_row_after_new_evaluations(spark, odd):
+    root, week = new_run_dir(spark, "test-report"), dt.date(2026, 2, 16)
+    ledgers.weekly_rebooking_run(spark, odd, week=week, reference_date=week, store_root=root)
+    row = ledgers.executive_report(spark, odd, week, root).first()
+    summary = spark.read.parquet(f"{root}/reports/week={week}/rebooking_summary").first()
+    assert summary is not None and summary[1] == row.rebook_evaluations
+
+
+def test_fills_leave_no_fillable_null(spark, odd):
+    out = new_run_dir(spark, "test-fills")
+    for fill, name in ((features.impute_median, "median"), (features.impute_mode, "mode")):
+        for r in fill(spark, odd, f"{out}/{name}").collect():
+            cleaned = spark.read.parquet(f"{out}/{name}/{r.table_name}")
+            assert r.filled > 0 and cleaned.where(F.col(r.column_name).isNull()).count() == 0
