@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ class Forecasters:
         self.spark = spark
         self.s = settings
         self.i = Inputs(spark, data_dir)
+        # Models are fitted in parallel; each frame is still built only once.
+        self.building = RLock()
         tag = ml.settings_tag(settings, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
         self.registry = ml.ModelRegistry(spark, registry_root or f"{shared_dir(spark)}/staysense/models/{tag}")
 
@@ -62,7 +65,8 @@ class Forecasters:
         return ml.holdout(ml.model_frame(df, feats, "target", ml.PRICE_KEY), ml.PRICE_KEY, self.s).checkpoint()
 
     def frame(self, name: str) -> DataFrame:
-        return {"demand": self.demand_frame, "sellout": self.sellout_frame, "price": self.price_frame}[name]
+        with self.building:
+            return getattr(self, f"{name}_frame")
 
     def features(self, name: str) -> list[str]:
         skip = {"label", "is_test", "weight", *ml.DEMAND_KEY, *ml.SELLOUT_KEY, *ml.PRICE_KEY}
@@ -213,21 +217,21 @@ def model_forecasts(f: Forecasters) -> DataFrame:
     i = f.i
     props = i["property_master"].select("property_id", "city", "base_adr_inr")
 
-    dfeat = ml.model_frame(i.demand_features, f.features("demand"), "city_demand_multiplier", ml.DEMAND_KEY)
+    dfeat = ml.model_frame(i.demand_features, ml.feature_list(models["demand"]), "city_demand_multiplier", ml.DEMAND_KEY)
     dpred = models["demand"].transform(dfeat)
     demand = fc.score_demand(dpred).groupBy("city").agg(
         F.avg("predicted_demand_index").alias("demand"), F.avg("confidence").alias("demand_confidence")
     )
 
     sfeat = i.sellout_features
-    sframe = ml.model_frame(sfeat, f.features("sellout"), "soldout_freq_30d", ml.SELLOUT_KEY)
+    sframe = ml.model_frame(sfeat, ml.feature_list(models["sellout"]), "soldout_freq_30d", ml.SELLOUT_KEY)
     sprob = ml.probability_of_one(models["sellout"].transform(sframe)).select(*ml.SELLOUT_KEY, "probability")
     sell = fc.score_sellout(sfeat.join(sprob, list(ml.SELLOUT_KEY))).groupBy("property_id").agg(
         F.max("sellout_probability").alias("sellout_prob"), F.max("expected_booking_surge").alias("surge")
     )
 
     pfeat = i.price_features
-    pframe = ml.model_frame(pfeat, f.features("price"), "net_rate_inr", ml.PRICE_KEY)
+    pframe = ml.model_frame(pfeat, ml.feature_list(models["price"]), "net_rate_inr", ml.PRICE_KEY)
     ppred = models["price"].transform(pframe).select(*ml.PRICE_KEY, "prediction")
     prices = fc.score_prices(i.price_history.join(ppred, list(ml.PRICE_KEY))).groupBy("property_id").agg(
         F.avg("current_rate").alias("current_rate"), F.avg("predicted_rate_7d").alias("predicted_rate")

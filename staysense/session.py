@@ -23,11 +23,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "staysense", **conf) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "staysense", **conf) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds."""
     b = SparkSession.builder.master(master).appName(app)
     settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update({k: str(v) for k, v in conf.items()})
     for k, v in settings.items():
         b = b.config(k, v)
@@ -37,13 +40,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the session's warehouse
-    directory (the cluster's shared table storage) is set as the checkpoint
-    folder, never a machine-local temporary folder.
+    A session on a single machine that names none gets one under its
+    warehouse folder. On a cluster that folder may be local to each machine,
+    so there the setting is required.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staysense_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
