@@ -23,7 +23,9 @@ MODEL_WORDS = 50_000
 MODEL_GRAMS = 100_000
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
-FLUSH = 500_000
+FLUSH = 100_000
+SLICE = 500
+"""Texts a task works on at a time, to bound the words it holds."""
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -68,10 +70,10 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.join(totals.where(F.col("step") >= F.lit(least)), "item").select("language", "item", "n")
 
 
-def log_table(rows: list, totals: dict[str, int], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+def log_table(rows: pa.Table, totals: dict[str, int], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """Items numbered, and their smoothed log frequencies by language."""
     index: dict[str, int] = {}
-    found = [(index.setdefault(item, len(index)), languages.index(language), n) for language, item, n in rows]
+    found = [(index.setdefault(item, len(index)), languages.index(language), n) for language, item, n in zip(*(c.to_pylist() for c in rows.columns), strict=True)]
     counts = np.zeros((len(index), len(languages)))
     for item, language, n in found:
         counts[item, language] = n
@@ -92,9 +94,9 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
         for batch in batches:
             for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts[language].update(WORD.findall(text.lower()))
-            if sum(map(len, counts.values())) > FLUSH:
-                yield table(counts)
-                counts.clear()
+                if sum(map(len, counts.values())) > FLUSH:
+                    yield table(counts)
+                    counts.clear()
         yield table(counts)
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -104,9 +106,9 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
                 for length in GRAM_LENGTHS:
                     for gram in grams_of(word, length):
                         counts[language][gram] += n
-            if sum(map(len, counts.values())) > FLUSH:
-                yield table(counts)
-                counts.clear()
+                if sum(map(len, counts.values())) > FLUSH:
+                    yield table(counts)
+                    counts.clear()
         yield table(counts)
 
     def table(counts: dict[str, Counter]) -> dict:
@@ -128,8 +130,8 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
     languages = sorted(totals["words"])
     return Model(
         languages,
-        *log_table(most_frequent(words, MODEL_WORDS).collect(), totals["words"], languages),
-        *log_table(most_frequent(grams, MODEL_GRAMS).collect(), totals["grams"], languages),
+        *log_table(most_frequent(words, MODEL_WORDS).toArrow(), totals["words"], languages),
+        *log_table(most_frequent(grams, MODEL_GRAMS).toArrow(), totals["grams"], languages),
     )
 
 
@@ -147,27 +149,27 @@ def language(text: Column, model: Model) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        index, logs = dict(model.words), list(model.word_logs)
+        index, logs = dict(model.words), model.word_logs
         for batch in batches:
-            if len(index) > 5 * MODEL_WORDS:
-                index, logs = dict(model.words), list(model.word_logs)
-            rows = []
-            for text in batch.to_pylist():
-                words = Counter(WORD.findall((text or "").lower()))
-                for word in [w for w in words if w not in index]:
-                    index[word] = len(logs)
-                    logs.append(model.unseen(word))
-                rows.append((words, any(map(str.isalpha, text or ""))))
-            table, out = np.array(logs).reshape(len(logs), len(model.languages)), []
-            for words, letters in rows:
-                if not letters or not model.languages:
-                    out.append({"lang_pred": UNKNOWN, "score": 0.0})
-                    continue
-                at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-                n = np.fromiter(words.values(), np.float64, len(words))
-                mean = n @ table[at] / max(n.sum(), 1)
-                best = int(mean.argmax())
-                out.append({"lang_pred": model.languages[best], "score": float(1 / np.exp(mean - mean[best]).sum())})
+            out = []
+            for start in range(0, len(batch), SLICE):
+                texts = [text or "" for text in batch.slice(start, SLICE).to_pylist()]
+                if len(index) > 3 * MODEL_WORDS:
+                    index, logs = dict(model.words), model.word_logs
+                counts = [Counter(WORD.findall(text.lower())) for text in texts]
+                new = {word for words in counts for word in words if word not in index}
+                if new:
+                    index.update(zip(new, range(len(logs), len(logs) + len(new))))
+                    logs = np.concatenate([logs, [model.unseen(word) for word in new]])
+                for text, words in zip(texts, counts):
+                    if not model.languages or not any(map(str.isalpha, text)):
+                        out.append({"lang_pred": UNKNOWN, "score": 0.0})
+                        continue
+                    at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
+                    n = np.fromiter(words.values(), np.float64, len(words))
+                    mean = n @ logs[at] / max(n.sum(), 1)
+                    best = int(mean.argmax())
+                    out.append({"lang_pred": model.languages[best], "score": float(1 / np.exp(mean - mean[best]).sum())})
             yield pa.array(out, type=pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
     return run(text.cast("string"))
