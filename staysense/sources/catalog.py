@@ -10,6 +10,8 @@ to every read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +78,15 @@ class Catalog:
         for n in names:
             self.table(n).createOrReplaceTempView(n)
 
-    def scan(self, name: str, where: str | None = None) -> DataFrame:
-        """A table, optionally filtered by a SQL predicate (pushed to the scan)."""
-        df = self.table(name)
-        return df.where(where) if where else df
+    def before(self, day: dt.date) -> Catalog:
+        """The same tables as they stood when ``day`` began: daily rows and city
+        signals of earlier dates, and quotes both dated and scraped earlier."""
+        then = Catalog(self.spark, self.data_dir, self.fmt)
+        for name in ("property_daily", "city_demand_signals"):
+            then._cache[name] = self[name].where(F.col("date") < F.lit(day))
+        quoted = (F.col("snapshot_date") < F.lit(day)) & (F.col("captured_at") < F.lit(day).cast("timestamp"))
+        then._cache["rate_snapshots"] = self["rate_snapshots"].where(quoted)
+        return then
 
 
 def catalog_summary(catalog: Catalog, names=ALL_TABLES) -> DataFrame:

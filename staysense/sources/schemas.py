@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve hotel tables.
+"""Declared schemas of the twelve hotel tables and of the two that track what came of decisions.
 
 Each table lists its columns with Spark types and marks which are required.
 Optional columns get a default when absent; extra columns pass through.
@@ -202,6 +202,28 @@ TABLES: dict[str, TableSpec] = {
                 ("margin_recovered_inr", D),
             ),
         ),
+        TableSpec(
+            "block_pickups",
+            (
+                ("report_id", L),
+                ("block_id", S),
+                ("night", DT),
+                ("rooms_sold", I),
+                ("rooms_released", I),
+                ("reported_at", TS),
+            ),
+        ),
+        TableSpec(
+            "rebooking_executions",
+            (
+                ("execution_id", L),
+                ("rebooking_eval_id", S),
+                ("executed_at", TS),
+                ("moved_flag", I),
+                ("final_cost_inr", D),
+                ("penalty_paid_inr", D),
+            ),
+        ),
     )
 }
 
@@ -218,6 +240,7 @@ INPUT_TABLES = (
 )
 LEDGER_TABLES = ("demand_block_actions", "rebooking_evaluations", "weekly_kpi_summary")
 ALL_TABLES = INPUT_TABLES + LEDGER_TABLES
+FOLLOW_UP_TABLES = ("block_pickups", "rebooking_executions")
 
 # Defaults for optional columns missing from a source.
 OPTIONAL_DEFAULTS = {

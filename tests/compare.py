@@ -6,18 +6,19 @@ from importlib import resources
 
 import duckdb
 
-from staysense.sources.schemas import ALL_TABLES
+from staysense.sources.schemas import TABLES
 
 
 def sql_text(name: str) -> str:
     return resources.files("staysense.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def duck(data_dir: str, sql: str):
+def duck(data_dir: str, sql: str, rows: dict[str, str] | None = None):
+    """Run ``sql`` over the folder's tables; ``rows`` limits a table to those a condition holds for."""
     con = duckdb.connect()
-    for t in ALL_TABLES:
+    for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}') WHERE {(rows or {}).get(t, True)}")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
