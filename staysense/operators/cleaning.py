@@ -28,6 +28,13 @@ SERIES_KEY = ("property_id", "supplier_id", "standard_room_type", "meal_plan")
 # Tables whose numeric nulls are filled with the column median.
 MEDIAN_FILLED_TABLES = ("property_daily", "city_demand_signals", "rate_snapshots")
 
+# The columns among these that features are built from.
+FEATURE_COLUMNS = {
+    "property_daily": ("booking_requests", "rooms_sold"),
+    "city_demand_signals": ("seasonality", "weekend_multiplier", "event_multiplier", "city_demand_multiplier"),
+    "rate_snapshots": ("net_rate_inr",),
+}
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [
@@ -81,17 +88,18 @@ def _long_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def median_fills(
-    tables: Mapping[str, DataFrame], approximate: bool = False
+    tables: Mapping[str, DataFrame], approximate: bool = False, columns: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
     """Median fill value and null count of each numeric column that has nulls.
 
-    Exact repeated rows count once. The medians come from ``exact_quantiles``,
+    ``columns`` limits a table to the named ones. Exact repeated rows count
+    once. The medians come from ``exact_quantiles``,
     so no task holds a whole column. With ``approximate`` a one-pass
     ``percentile_approx`` is used instead.
     """
     parts = []
     for name, df in tables.items():
-        cols = numeric_columns(df)
+        cols = columns[name] if columns else numeric_columns(df)
         if not cols:
             continue
         long = _long_numeric(df.dropDuplicates(), cols)

@@ -66,7 +66,7 @@ def event_proximity(city_dates: DataFrame, events: DataFrame) -> DataFrame:
         F.col("end_date").alias("_end"),
         F.col("demand_intensity").alias("_int"),
     ).distinct()
-    j = cd.join(ev, (cd.city == ev._ecity) & (ev._end >= cd.date), "left")
+    j = cd.join(ev, (cd.city == ev._ecity) & (ev._end >= cd.date) & (ev._start < F.date_add(cd.date, NO_EVENT_DAYS)), "left")
     gap = F.greatest(F.datediff("_start", "date"), F.lit(0))
     best = j.groupBy("city", "date").agg(
         F.min(F.when(F.col("_start").isNotNull(), F.struct(gap.alias("gap"), (-F.col("_int")).alias("neg")))).alias("b")
@@ -173,11 +173,14 @@ def demand_features(
     return df
 
 
-def sellout_features(daily_clean: DataFrame, events: DataFrame, properties: DataFrame) -> DataFrame:
+def sellout_features(daily_clean: DataFrame, events: DataFrame, properties: DataFrame, city_dates: DataFrame) -> DataFrame:
     """The sell-out model's feature rows per hotel-day: occupancy features,
-    calendar, event proximity of the hotel's city and its own tier code."""
+    calendar, event proximity of the hotel's city and its own tier code.
+
+    ``city_dates`` holds the (city, date) pairs of the daily rows, repeats
+    allowed; read from the raw table, they need no cleaned rows."""
     occ = occupancy_features(daily_clean).withColumns(calendar_columns())
-    prox = event_proximity(daily_clean.select("city", "date"), events)
+    prox = event_proximity(city_dates, events)
     occ = occ.join(prox, ["city", "date"], "left")
     tiers = properties.select("property_id", city_tier_code("city_tier").alias("city_tier_encoded"))
     occ = occ.join(tiers, "property_id", "left").withColumn(
@@ -192,17 +195,21 @@ def price_features(
     events: DataFrame,
     properties: DataFrame,
     suppliers: DataFrame,
+    city_dates: DataFrame,
 ) -> DataFrame:
     """The price model's feature rows per quote: rate history, calendar,
-    events, supplier reliability, city demand signals and hotel attributes."""
+    events, supplier reliability, city demand signals and hotel attributes.
+
+    ``city_dates`` holds the (city, date) pairs of the quotes, repeats allowed."""
     ph = price_history(quotes_clean).withColumns(calendar_columns())
-    prox = event_proximity(ph.select("city", "date"), events)
+    prox = event_proximity(city_dates, events)
     sup = suppliers.select(
         "supplier_id",
         F.col("booking_failure_rate").alias("supplier_failure_rate"),
         F.col("supplier_cancellation_rate").alias("supplier_cancel_rate"),
         F.col("preferred_supplier_flag").cast("int").alias("supplier_preferred"),
         "dispute_rate",
+        "avg_confirmation_time_mins",
     ).dropDuplicates(["supplier_id"])
     sig = signals_clean.select(
         "city", "date", "seasonality", "weekend_multiplier", "event_multiplier", "city_demand_multiplier"

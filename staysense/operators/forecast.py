@@ -19,6 +19,7 @@ from staysense.operators.features import series_window
 from staysense.session import attach_scalars
 
 HORIZON = 14
+SCORE_BANDS = 1024
 
 
 # ----------------------------------------------------------------- labels
@@ -241,15 +242,19 @@ def regression_metrics(pairs: DataFrame, actual: str = "actual", predicted: str
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", group: Sequence[str] = ()) -> DataFrame:
     """ROC AUC as the chance a random positive outscores a random negative,
-    ties counting half. Rows are counted per distinct score, and the running
-    count of negatives below each score comes from a window over those
-    distinct scores, so no row pairs are formed."""
+    ties counting half. Rows are counted per distinct score. The negatives
+    below a score are those of lower score bands plus those below it in its
+    own band, so one task sorts the band totals and each band is a task's
+    work of its own."""
     g = list(group)
     per = scored.groupBy(*g, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
-    )
-    w = Window.partitionBy(*g).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    ).withColumn("_band", F.coalesce(F.floor(F.col(score) * SCORE_BANDS), F.lit(-1)))
+    before = (Window.unboundedPreceding, -1)
+    bands = per.groupBy(*g, "_band").agg(F.sum("_neg").alias("_band_neg"))
+    bands = bands.withColumn("_lower", F.coalesce(F.sum("_band_neg").over(Window.partitionBy(*g).orderBy("_band").rowsBetween(*before)), F.lit(0)))
+    per = per.withColumn("_within", F.coalesce(F.sum("_neg").over(Window.partitionBy(*g, "_band").orderBy(score).rowsBetween(*before)), F.lit(0)))
+    per = per.join(bands, [*g, "_band"]).withColumn("_neg_below", F.col("_lower") + F.col("_within"))
     agg = per.groupBy(*g).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_wins"),
         F.sum("_pos").alias("_p"),

@@ -111,20 +111,25 @@ def scrape_intervals(rates: DataFrame) -> DataFrame:
 
 
 def asof_snapshot(bookings: DataFrame, rates: DataFrame) -> DataFrame:
-    """The hotel's latest scrape date on or before each booking's check-in.
+    """The hotel's latest scrape date on or before each booking's check-in."""
+    b = bookings.select("booking_id", "property_id", "stay_checkin_date").dropDuplicates(["booking_id"])
+    return b.join(asof_dates(b, rates), ["property_id", "stay_checkin_date"], "left").select("booking_id", "property_id", "asof_date")
+
 
-    An equi-join on the hotel with a range condition against the interval
-    table; each booking matches at most one interval. A hotel's interval
-    count is bounded by its scrape days, whatever the rate volume.
+def asof_dates(stays: DataFrame, rates: DataFrame) -> DataFrame:
+    """The latest scrape date on or before each distinct (hotel, check-in).
+
+    The range join sees a hotel's days, not its bookings or quotes, and each
+    day matches at most one interval, so its size is bounded by the calendar.
     """
     iv = scrape_intervals(rates)
-    b = bookings.select("booking_id", "property_id", "stay_checkin_date").dropDuplicates(["booking_id"])
+    b = stays.select("property_id", "stay_checkin_date").distinct()
     cond = (
         (b.property_id == iv.property_id)
         & (iv.snapshot_date <= b.stay_checkin_date)
         & (iv.next_date.isNull() | (b.stay_checkin_date < iv.next_date))
     )
-    return b.join(iv, cond, "left").select(b.booking_id, b.property_id, iv.snapshot_date.alias("asof_date"))
+    return b.join(iv, cond).select(b.property_id, b.stay_checkin_date, iv.snapshot_date.alias("asof_date"))
 
 
 def room_equivalence(mapping: DataFrame) -> DataFrame:
@@ -146,8 +151,7 @@ def cheaper_offers(
     cheaper, another supplier and not NonRefundable. Quotes are the latest
     scrape per key; exact repeats count once.
     """
-    asof = asof_snapshot(active.select("booking_id", "property_id", "stay_checkin_date"), rates)
-    a = active.join(asof.select("booking_id", "asof_date"), "booking_id").where(F.col("asof_date").isNotNull())
+    a = active.join(asof_dates(active, rates), ["property_id", "stay_checkin_date"])
     quotes = current_quotes(rates).where(F.col("availability_flag") == 1).select(
         "property_id",
         F.col("supplier_id").alias("new_supplier"),

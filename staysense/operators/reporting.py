@@ -295,10 +295,11 @@ def sellout_capture(daily: DataFrame, blocks: DataFrame, weeks: DataFrame, rules
     week, the capture share and its gap to the target, with up to 20 missed
     hotel ids.
 
-    Each sold-out day is expanded to the seven weeks that could contain it
+    Each sold-out day in the range of the listed weeks is expanded to the seven weeks that could contain it
     and equi-joined to the listed weeks, so the match is a plain hash join.
     """
-    so = daily.where(F.col("sold_out_flag") == 1).select("property_id", "date").distinct()
+    first, last = weeks.agg(F.min("week_start")).scalar(), weeks.agg(F.date_add(F.max("week_start"), 6)).scalar()
+    so = daily.where((F.col("sold_out_flag") == 1) & F.col("date").between(first, last)).select("property_id", "date").distinct()
     cand = so.select("property_id", F.explode(F.sequence(F.date_sub("date", 6), F.col("date"))).alias("week_start"))
     sold = cand.join(weeks, "week_start").distinct()
     blocked = blocks.select("property_id", "week_start").distinct().withColumn("_b", F.lit(True))

@@ -11,10 +11,11 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staysense.operators import features as fe
 from staysense.operators import forecast as fc
-from staysense.operators.cleaning import MEDIAN_FILLED_TABLES, daily_rows, fill_map, fill_values, median_fills
+from staysense.operators.cleaning import FEATURE_COLUMNS, MEDIAN_FILLED_TABLES, daily_rows, fill_map, fill_values, median_fills
 from staysense.sources.catalog import Catalog
 
 
@@ -29,9 +30,9 @@ class Inputs:
         return self.cat[name]
 
     def table_fills(self, name: str) -> dict[str, float]:
-        """Median fill values of one table's numeric columns with nulls."""
+        """Median fill values of one table's feature columns with nulls."""
         if name not in self._fills:
-            self._fills[name] = fill_values(median_fills({name: self.cat[name]}), name)
+            self._fills[name] = fill_values(median_fills({name: self.cat[name]}, columns=FEATURE_COLUMNS), name)
         return self._fills[name]
 
     def prefetch_fills(self, names=MEDIAN_FILLED_TABLES) -> None:
@@ -39,7 +40,7 @@ class Inputs:
         todo = [n for n in names if n not in self._fills]
         if len(todo) > 1:
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-                for n, v in zip(todo, pool.map(lambda t: fill_values(median_fills({t: self.cat[t]}), t), todo)):
+                for n, v in zip(todo, pool.map(lambda t: fill_values(median_fills({t: self.cat[t]}, columns=FEATURE_COLUMNS), t), todo)):
                     self._fills[n] = v
         for n in todo:
             self.table_fills(n)
@@ -47,14 +48,9 @@ class Inputs:
     def fill_map(self, name: str) -> Column:
         """The same fill values as a lazy map column (see ``fill_map``)."""
         if name not in self._fill_maps:
-            self._fill_maps[name] = fill_map(median_fills({name: self.cat[name]}), name)
+            self._fill_maps[name] = fill_map(median_fills({name: self.cat[name]}, columns=FEATURE_COLUMNS), name)
         return self._fill_maps[name]
 
-    @property
-    def fills(self) -> dict[str, dict[str, float]]:
-        self.prefetch_fills()
-        return {t: self.table_fills(t) for t in MEDIAN_FILLED_TABLES}
-
     @cached_property
     def signals(self) -> DataFrame:
         return fe.clean_signals(self.cat["city_demand_signals"], self.table_fills("city_demand_signals"))
@@ -85,7 +81,9 @@ class Inputs:
 
     @cached_property
     def sellout_features(self) -> DataFrame:
-        return fe.sellout_features(self.daily, self.cat["events_calendar"], self.cat["property_master"])
+        return fe.sellout_features(
+            self.daily, self.cat["events_calendar"], self.cat["property_master"], self.cat["property_daily"].select("city", "date")
+        )
 
     @cached_property
     def price_history(self) -> DataFrame:
@@ -99,6 +97,7 @@ class Inputs:
             self.cat["events_calendar"],
             self.cat["property_master"],
             self.cat["supplier_reliability"],
+            self.cat["rate_snapshots"].select("city", F.col("snapshot_date").alias("date")),
         )
 
     @cached_property
