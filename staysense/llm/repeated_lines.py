@@ -84,7 +84,7 @@ def suspects(rows: DataFrame, min_chars: int, bits: int) -> np.ndarray:
     parts = map_batches(rows, fill, "chunk int, once binary, again binary")
     merged = map_batches(parts.repartition("chunk"), merge, "chunk int, again binary")
     out = np.zeros(bits // 8, np.uint8)
-    for chunk, again in merged.toLocalIterator():
+    for chunk, again in merged.collect():
         out[chunk * CHUNK_BYTES : (chunk + 1) * CHUNK_BYTES] = np.frombuffer(again, np.uint8)
     return out
 
