@@ -45,13 +45,23 @@ class Model:
     grams: dict[str, int]
     gram_logs: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean log frequency of the word's longest known n-grams; 0 in every language if it has none."""
-        for n in GRAM_LENGTHS:
-            known = [at for gram in grams_of(word, n) if (at := self.grams.get(gram)) is not None]
-            if known:
-                return self.gram_logs[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """Mean log frequency of each word's longest known n-grams; 0 in every language if it has none."""
+        at: list[int] = []
+        sizes = np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            for n in GRAM_LENGTHS:
+                known = [found for gram in grams_of(word, n) if (found := self.grams.get(gram)) is not None]
+                if known:
+                    at += known
+                    sizes[i] = len(known)
+                    break
+        means = np.zeros((len(words), len(self.languages)))
+        some = sizes > 0
+        if at:
+            starts = (np.cumsum(sizes) - sizes)[some]
+            means[some] = np.add.reduceat(self.gram_logs[at], starts, axis=0) / sizes[some, None]
+        return means
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -157,10 +167,10 @@ def language(text: Column, model: Model) -> Column:
                 if len(index) > 3 * MODEL_WORDS:
                     index, logs = dict(model.words), model.word_logs
                 counts = [Counter(WORD.findall(text.lower())) for text in texts]
-                new = {word for words in counts for word in words if word not in index}
+                new = list({word for words in counts for word in words if word not in index})
                 if new:
                     index.update(zip(new, range(len(logs), len(logs) + len(new))))
-                    logs = np.concatenate([logs, [model.unseen(word) for word in new]])
+                    logs = np.concatenate([logs, model.unseen(new)])
                 for text, words in zip(texts, counts):
                     if not model.languages or not any(map(str.isalpha, text)):
                         out.append({"lang_pred": UNKNOWN, "score": 0.0})

@@ -44,9 +44,9 @@ def test_languages_of_held_out_texts(texts):
 def test_unseen_words_fall_back_to_shorter_grams(texts):
     model = language_id.train(texts)
     assert "schuberxx" not in model.words
-    assert model.languages[int(model.unseen("schuberxx").argmax())] == "bb"
-    assert model.languages[int(model.unseen("çç").argmax())] == "cc"
-    assert not model.unseen("漢").any()
+    assert model.languages[int(model.unseen(["schuberxx"]).argmax())] == "bb"
+    assert model.languages[int(model.unseen(["çç"]).argmax())] == "cc"
+    assert not model.unseen(["漢"]).any()
 
 
 def test_without_labels_everything_is_undetermined(texts):
