@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,40 @@ UNKNOWN = "und"
 FLUSH = 100_000
 SLICE = 500
 """Texts a task works on at a time, to bound the words it holds."""
+KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+"""Odd multiplier of the n-gram keys; among a million n-grams, two share a key with a chance below one in ten million."""
 WORD = re.compile(r"[^\W\d_]+")
 
 
-def grams_of(word: str, n: int) -> list[str]:
-    """The word's n-grams; longer ones than single characters see where it begins and ends."""
-    framed = f"<{word}>" if n > 1 else word
-    return [framed[i : i + n] for i in range(len(framed) - n + 1)]
+def tokens_of(text: str) -> list[str]:
+    """Pieces of a text, most of them single words; no word crosses two of them."""
+    return text.lower().replace(".", " ").replace(",", " ").split()
+
+
+def grams_of(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys of the words' n-grams, word after word, and how many each word has.
+
+    N-grams longer than single characters see where a word begins and ends.
+    """
+    framed = [f"<{word}>" for word in words] if n > 1 else words
+    lengths = np.fromiter(map(len, framed), np.int64, len(framed))
+    sizes = np.maximum(lengths - n + 1, 0)
+    letters = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    # Where each n-gram begins: those that would run over a word's end are left out.
+    begins = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    keys = np.full(len(begins), n, np.uint64)
+    for i in range(n):
+        keys = keys * KEY_FACTOR + letters[begins + i]
+    return keys.view(np.int64), sizes
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive groups of rows; an empty group has sum 0."""
+    out = np.zeros((len(sizes), values.shape[1]))
+    some = sizes > 0
+    if some.any():
+        out[some] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[some], axis=0)
+    return out
 
 
 @dataclass
@@ -42,27 +70,34 @@ class Model:
     languages: list[str]
     words: dict[str, int]
     word_logs: np.ndarray
-    grams: dict[str, int]
+    grams: np.ndarray
     gram_logs: np.ndarray
 
     def unseen(self, words: list[str]) -> np.ndarray:
         """Mean log frequency of each word's longest known n-grams; 0 in every language if it has none."""
-        at: list[int] = []
-        sizes = np.zeros(len(words), np.int64)
-        for i, word in enumerate(words):
-            for n in GRAM_LENGTHS:
-                known = [found for gram in grams_of(word, n) if (found := self.grams.get(gram)) is not None]
-                if known:
-                    at += known
-                    sizes[i] = len(known)
-                    break
         means = np.zeros((len(words), len(self.languages)))
-        some = sizes > 0
-        if at:
-            starts = (np.cumsum(sizes) - sizes)[some]
-            means[some] = np.add.reduceat(self.gram_logs[at], starts, axis=0) / sizes[some, None]
+        left = np.arange(len(words) if len(self.grams) else 0)
+        for n in GRAM_LENGTHS:
+            keys, sizes = grams_of([words[i] for i in left], n)
+            at = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
+            known = self.grams[at] == keys
+            found = np.bincount(np.repeat(np.arange(len(left)), sizes)[known], minlength=len(left))
+            some = found > 0
+            means[left[some]] = sums(self.gram_logs[at[known]], found)[some] / found[some, None]
+            left = left[~some]
         return means
 
+    def score(self, tokens: list[str]) -> np.ndarray:
+        """Per token, the summed log frequency of its words in each language, and their number in a last column."""
+        words = [WORD.findall(token) for token in tokens]
+        flat = list(chain.from_iterable(words))
+        at = np.fromiter((self.words.get(word, -1) for word in flat), np.int64, len(flat))
+        logs = np.ones((len(flat), len(self.languages) + 1))
+        logs[at >= 0, :-1] = self.word_logs[at[at >= 0]]
+        new = np.flatnonzero(at < 0)
+        logs[new, :-1] = self.unseen([flat[i] for i in new])
+        return sums(logs, np.fromiter(map(len, words), np.int64, len(words)))
+
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """Rows (language, item, n) of at most ``limit`` of the most frequent items.
@@ -80,9 +115,9 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.join(totals.where(F.col("step") >= F.lit(least)), "item").select("language", "item", "n")
 
 
-def log_table(rows: pa.Table, totals: dict[str, int], languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+def log_table(rows: pa.Table, totals: dict[str, int], languages: list[str]) -> tuple[dict, np.ndarray]:
     """Items numbered, and their smoothed log frequencies by language."""
-    index: dict[str, int] = {}
+    index: dict = {}
     found = [(index.setdefault(item, len(index)), languages.index(language), n) for language, item, n in zip(*(c.to_pylist() for c in rows.columns), strict=True)]
     counts = np.zeros((len(index), len(languages)))
     for item, language, n in found:
@@ -103,46 +138,49 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
         counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts[language].update(WORD.findall(text.lower()))
+                counts[language].update(tokens_of(text))
                 if sum(map(len, counts.values())) > FLUSH:
                     yield table(counts)
                     counts.clear()
         yield table(counts)
 
+    def table(counts: dict[str, Counter]) -> dict:
+        """Word counts from token counts, so that each distinct token is cut into words once."""
+        found = [(language, word, n) for language, own in counts.items() for token, n in own.items() for word in WORD.findall(token)]
+        return dict(zip(("language", "item", "n"), zip(*found))) if found else {"language": [], "item": [], "n": []}
+
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        counts: dict[str, Counter] = defaultdict(Counter)
+        words: dict[str, list[tuple[str, int]]] = defaultdict(list)
         for batch in batches:
             for language, word, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for length in GRAM_LENGTHS:
-                    for gram in grams_of(word, length):
-                        counts[language][gram] += n
-                if sum(map(len, counts.values())) > FLUSH:
-                    yield table(counts)
-                    counts.clear()
-        yield table(counts)
-
-    def table(counts: dict[str, Counter]) -> dict:
-        return {
-            "language": [language for language, own in counts.items() for _ in own],
-            "item": [item for own in counts.values() for item in own],
-            "n": [n for own in counts.values() for n in own.values()],
-        }
+                words[language].append((word, n))
+            if sum(map(len, words.values())) > FLUSH:
+                yield from gram_tables(words)
+                words.clear()
+        yield from gram_tables(words)
+
+    def gram_tables(words: dict[str, list[tuple[str, int]]]) -> Iterator[dict]:
+        for language, own in words.items():
+            items, n = zip(*own)
+            for length in GRAM_LENGTHS:
+                keys, sizes = grams_of(items, length)
+                distinct, at = np.unique(keys, return_inverse=True)
+                totals = np.bincount(at, np.repeat(np.array(n, np.float64), sizes), len(distinct)).astype(np.int64)
+                yield {"language": [language] * len(distinct), "item": pa.array(distinct), "n": pa.array(totals)}
 
-    schema = "language string, item string, n bigint"
     labelled = rows.select(F.col(lang_col).cast("string"), F.col(text_col).cast("string")).toDF("language", "text").dropna()
 
     def summed(counts: DataFrame) -> DataFrame:
         return stage(counts.groupBy("language", "item").agg(F.sum("n").alias("n")), "language-counts")
 
-    words = summed(map_batches(labelled, count_words, schema))
-    grams = summed(map_batches(words, count_grams, schema))
+    words = summed(map_batches(labelled, count_words, "language string, item string, n bigint"))
+    grams = summed(map_batches(words, count_grams, "language string, item bigint, n bigint"))
     totals = {table: dict(counts.groupBy("language").agg(F.sum("n")).collect()) for table, counts in (("words", words), ("grams", grams))}
     languages = sorted(totals["words"])
-    return Model(
-        languages,
-        *log_table(most_frequent(words, MODEL_WORDS).toArrow(), totals["words"], languages),
-        *log_table(most_frequent(grams, MODEL_GRAMS).toArrow(), totals["grams"], languages),
-    )
+    index, gram_logs = log_table(most_frequent(grams, MODEL_GRAMS).toArrow(), totals["grams"], languages)
+    keys = np.fromiter(index, np.int64, len(index))
+    order = keys.argsort()
+    return Model(languages, *log_table(most_frequent(words, MODEL_WORDS).toArrow(), totals["words"], languages), keys[order], gram_logs[order])
 
 
 def language(text: Column, model: Model) -> Column:
@@ -159,25 +197,21 @@ def language(text: Column, model: Model) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        index, logs = dict(model.words), model.word_logs
+        frequent = model.score(list(model.words))
         for batch in batches:
             out = []
             for start in range(0, len(batch), SLICE):
                 texts = [text or "" for text in batch.slice(start, SLICE).to_pylist()]
-                if len(index) > 3 * MODEL_WORDS:
-                    index, logs = dict(model.words), model.word_logs
-                counts = [Counter(WORD.findall(text.lower())) for text in texts]
-                new = list({word for words in counts for word in words if word not in index})
-                if new:
-                    index.update(zip(new, range(len(logs), len(logs) + len(new))))
-                    logs = np.concatenate([logs, model.unseen(new)])
-                for text, words in zip(texts, counts):
+                tokens = [tokens_of(text) for text in texts]
+                new = list(set().union(*tokens) - model.words.keys())
+                index = model.words | dict(zip(new, count(len(frequent))))
+                scores = np.concatenate([frequent, model.score(new)])
+                for text, own in zip(texts, tokens):
                     if not model.languages or not any(map(str.isalpha, text)):
                         out.append({"lang_pred": UNKNOWN, "score": 0.0})
                         continue
-                    at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-                    n = np.fromiter(words.values(), np.float64, len(words))
-                    mean = n @ logs[at] / max(n.sum(), 1)
+                    *logs, n = scores[np.fromiter(map(index.__getitem__, own), np.int64, len(own))].sum(axis=0)
+                    mean = np.array(logs) / max(n, 1)
                     best = int(mean.argmax())
                     out.append({"lang_pred": model.languages[best], "score": float(1 / np.exp(mean - mean[best]).sum())})
             yield pa.array(out, type=pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
