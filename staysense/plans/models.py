@@ -1,8 +1,8 @@
 """Model jobs: train, validate, explain, save, load and score the forecasters.
 
-Models are saved once per data folder and tree settings in a registry under
-the session's shared folder; jobs that need a model load it when present and
-train and save it otherwise, as a weekly run does when a model is missing.
+Models are saved in a registry under the session's shared folder, one for each
+state of the data and each choice of tree settings. Jobs that need a model load
+it when present and train and save it otherwise, so changed data trains anew.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from staysense.operators.cleaning import SERIES_KEY
 from staysense.plans.inputs import Inputs
 from staysense.session import shared_dir
 
+TRAINING_TABLES = (
+    "property_daily", "city_demand_signals", "rate_snapshots", "weekly_demand_bycity", "events_calendar", "property_master", "supplier_reliability"
+)
 METRICS = {"demand": "mae", "sellout": "auc", "price": "mae"}
 
 
@@ -32,15 +35,17 @@ class Forecasters:
     Each training frame is checkpointed to the shared folder once, so fits,
     folds and holdout scoring read it instead of recomputing the features,
     and a lost executor re-reads it rather than replaying the lineage.
+    With ``retrain``, models are fitted again even if saved ones are current.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: TreeSettings = TREES, registry_root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, settings: TreeSettings = TREES, registry_root: str | None = None, retrain: bool = False):
         self.spark = spark
         self.s = settings
         self.i = Inputs(spark, data_dir)
         # Models are fitted in parallel; each frame is still built only once.
         self.building = RLock()
-        tag = ml.settings_tag(settings, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+        tag = ml.settings_tag(settings, os.path.abspath(data_dir) if "://" not in data_dir else data_dir, self.i.cat.version(TRAINING_TABLES))
+        self.to_retrain = {"demand", "sellout", "price"} if retrain else set()
         self.registry = ml.ModelRegistry(spark, registry_root or f"{shared_dir(spark)}/staysense/models/{tag}")
 
     # -- training frames
@@ -79,11 +84,12 @@ class Forecasters:
 
     # -- models
     def model(self, name: str):
-        """The saved model, trained on the training split and saved if missing."""
-        if not self.registry.exists(name):
+        """The saved model, trained on the training split and saved if missing or due for retraining."""
+        if name in self.to_retrain or not self.registry.exists(name):
             train = self.frame(name).where(~F.col("is_test")).persist()
             self.registry.save(name, self.pipeline(name).fit(train))
             train.unpersist()
+            self.to_retrain.discard(name)
         return self.registry.load(name)
 
     def all_models(self, parallel: bool = True) -> dict:
@@ -137,7 +143,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     are unchanged."""
     f = Forecasters(spark, data_dir)
     path = f"{f.registry.root}/reports/cross_validation"
-    if f.registry.exists("reports/cross_validation_done"):
+    if f.registry.has_file("reports/cross_validation/_SUCCESS"):
         return spark.read.parquet(path)
     names = ("demand", "sellout", "price")
 
@@ -157,10 +163,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
         round_even(F.min("score"), 4).alias("min"),
         round_even(F.max("score"), 4).alias("max"),
     )
-    summary.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(1,)], "done int").write.mode("errorifexists").parquet(
-        f"{f.registry.root}/reports/cross_validation_done/metadata"
-    )
+    summary.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -73,6 +73,15 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def version(self, names) -> str:
+        """A digest of the files behind some tables; it changes when one is added, removed or rewritten."""
+        total = 0
+        for name in names:
+            # Reads no column: only the files' names, sizes and times.
+            files = self.spark.read.format(self.fmt).load(self.path(name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            total += files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0
+        return f"{int(total):x}"
+
     def register_views(self, names=ALL_TABLES) -> None:
         """Register every table as a temporary view under its logical name."""
         for n in names:
