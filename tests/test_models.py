@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from staysense.config import TreeSettings
-from staysense.plans.models import Forecasters
+from staysense.plans.models import Forecasters, model_forecasts
 from staysense.sources.catalog import Catalog
 
 SMALL = TreeSettings(max_iter=2, max_depth=2)
@@ -42,3 +42,18 @@ def test_data_version_follows_the_files(spark, tmp_path):
     assert catalog.version(["events_calendar"]) == before
     rows.write.mode("append").parquet(catalog.path("events_calendar"))
     assert catalog.version(["events_calendar"]) != before
+
+
+def test_forecasts_cover_every_hotel_and_beat_a_constant(spark, tiny):
+    forecasters = Forecasters(spark, tiny, SMALL)
+    hotels = {r.property_id for r in Catalog(spark, tiny)["property_master"].select("property_id").collect()}
+    rows = model_forecasts(forecasters).collect()
+    assert {r.property_id for r in rows} == hotels
+    for r in rows:
+        assert 0 <= r.sellout_prob <= 1
+        assert r.demand > 0 and r.current_rate > 0 and r.predicted_rate > 0
+
+    price = forecasters.holdout_predictions("price")
+    mean = forecasters.frame("price").where("not is_test").agg(F.avg("label")).first()[0]
+    model, constant = price.agg(F.avg(F.abs(F.col("label") - F.col("prediction"))), F.avg(F.abs(F.col("label") - F.lit(mean)))).first()
+    assert model < constant
