@@ -65,8 +65,9 @@ def spelled(spans: str) -> Column:
 
 
 def before(text: str, at: str) -> str:
-    """SQL for the last two words before a position, lower-cased with digits as 0; null if there are fewer."""
-    return rf"""nullif(regexp_extract(lower(regexp_replace(substring({text}, greatest({at} - 79, 1), least({at}, 80)), '[0-9]', '0')), r"(?<!\S)(\S+\s+\S+)\s+$", 1), '')"""
+    """SQL for the last two words before a position, lower-cased with digits as 0 and one space between; null if there are fewer."""
+    words = rf"""regexp_extract(lower(regexp_replace(substring({text}, greatest({at} - 79, 1), least({at}, 80)), '[0-9]', '0')), r"(?<!\S)(\S+\s+\S+)\s+$", 1)"""
+    return rf"""nullif(regexp_replace({words}, r"\s+", ' '), '')"""
 
 
 def scored_patterns(strings: DataFrame, uses: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     context; each span has first (from 0), kind, until (exclusive) and hit.
     An added span overlaps no base span. A pattern needs ``MIN_SEEDS``
     different seeds, and must introduce personal data in half of its uses in
-    texts with identifier-like strings. Null and empty texts have no span, and
+    all texts. Null and empty texts have no span, and
     each row is searched, repeated rows too.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("line"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -117,13 +118,14 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     strings = found.select(F.explode(F.concat("seeds", "other")).alias("s")).where("s.context is not null")
     strings = stage(strings.select("s.context", F.expr("nullif(s.kind, 'other')").alias("kind"), F.col("s.hit").alias("item")), "pattern-strings")
-    seeded = stage(strings.where("kind is not null").select("context").distinct(), "contexts")
+    # Only contexts before enough different strings can become patterns.
+    seeded = strings.groupBy("context").agg(F.count_distinct("item").alias("items"), F.count("kind").alias("formatted"))
+    seeded = stage(seeded.where((F.col("items") >= MIN_SEEDS) & (F.col("formatted") > 0)).select("context"), "contexts")
 
-    # How often each context occurs in the texts that have such strings at all.
+    # How often each of these contexts occurs, whatever follows it.
     words = F.split(F.lower(F.regexp_replace("text", "[0-9]", "0")), r"\s+")
     pairs = F.expr("transform(sequence(2, greatest(size(words), 2)), i -> concat(try_element_at(words, i - 1), ' ', try_element_at(words, i)))")
-    texts = rows.where(F.col("text").rlike(CANDIDATE_TEST)).select(words.alias("words"))
-    uses = texts.select(F.explode(pairs).alias("context")).join(seeded, "context", "left_semi").groupBy("context").agg(F.count("*").alias("uses"))
+    uses = rows.select(words.alias("words")).select(F.explode(pairs).alias("context")).join(seeded, "context", "left_semi").groupBy("context").agg(F.count("*").alias("uses"))
     patterns = scored_patterns(strings, stage(uses, "contexts"))
 
     unseen = found.select("line", F.explode("other").alias("s")).select("line", "s.context", "s.first", "s.until", "s.hit")

@@ -58,6 +58,13 @@ def test_contexts_reveal_unformatted_numbers(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_contexts_are_judged_by_their_uses_in_all_texts(spark):
+    """Words that mostly stand before plain words reveal nothing, though all texts with long numbers have an address behind them."""
+    texts = [f"the note was sent to user{chr(97 + i)}@example.com" for i in range(6)] + ["it was sent to the printer"] * 40
+    docs = spark.createDataFrame(list(enumerate([*texts, "parcel 5550 sent to 212 555 0199 yesterday", "it was sent to 212 555 0198 again"])), "doc_id bigint, text string")
+    assert not any(r.added for r in personal_data.personal_data(docs).collect())
+
+
 def test_licences_by_notice_and_by_folder(spark):
     files = {
         "a/LICENSE": "MIT License\n\nReleased under the MIT License.",
