@@ -22,9 +22,15 @@ KINDS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", "length(digits) between 12 and 19 and luhn_check(digits)"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "length(digits) between 9 and 15"),
 }
-#: Strings that may be identifiers: runs of digits with separators, and addresses with the at sign spelled out.
-CANDIDATE = r"[(+]?[0-9][0-9\x20()./-]{5,30}[0-9]|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]{3,64}"
-CANDIDATE_TEST = r"[0-9][0-9\x20()./-]{5}|[(\[]at[)\]]"
+#: Strings that may be identifiers: addresses with the at sign spelled out, account numbers in groups, codes that mix
+#: letters and digits, and runs of digits with separators.
+CANDIDATE = "|".join((
+    r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]{3,64}",
+    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9./-])(?=[A-Za-z./-]*+[0-9])(?=[0-9./-]*+[A-Za-z])[A-Za-z0-9](?:[./-]?[A-Za-z0-9]){5,63}+(?![A-Za-z0-9])",
+    r"[(+]?[0-9][0-9\x20()./-]{5,30}[0-9]",
+))
+CANDIDATE_TEST = r"[0-9][0-9\x20()./-]{5}|[(\[]at[)\]]|[A-Za-z][./-]?[0-9]|[0-9][./-]?[A-Za-z]"
 ROUNDS = 3
 MIN_CONFIDENCE = 0.5
 MIN_SEEDS = 3
@@ -77,7 +83,9 @@ def scored_patterns(strings: DataFrame, uses: DataFrame) -> DataFrame:
     for strings of no fixed format), item. ``uses`` tells how often each
     context occurs. A context's confidence in a kind is the share of its uses
     that introduce strings believed to be of that kind. Strings of a fixed
-    format are believed fully, others as much as their best context.
+    format are believed fully, others as much as their best context. Those
+    behind a confident context are seeds of the next round, so that contexts
+    which never introduce a fixed format are found too.
     """
     edges = stage(strings.groupBy("context", "kind", "item").agg(F.count("*").alias("n")).join(uses, "context"), "pattern-strings")
     belief = edges.where("kind is not null").select("item", "kind").distinct().withColumn("belief", F.lit(1.0))
@@ -86,7 +94,7 @@ def scored_patterns(strings: DataFrame, uses: DataFrame) -> DataFrame:
         belief = stage(belief, "pattern-strings").withColumnRenamed("kind", "as_kind")
         patterns = (
             edges.join(belief, "item").groupBy("context", "as_kind")
-            .agg((F.sum(F.col("n") * F.col("belief")) / F.max("uses")).alias("confidence"), F.count("kind").alias("seeds"))
+            .agg((F.sum(F.col("n") * F.col("belief")) / F.max("uses")).alias("confidence"), F.count_if(F.col("belief") >= MIN_CONFIDENCE).alias("seeds"))
             .where(F.col("seeds") >= MIN_SEEDS).select("context", F.col("as_kind").alias("kind"), F.least("confidence", F.lit(1.0)).alias("confidence"))
         )
         patterns = stage(patterns, "patterns")
@@ -102,7 +110,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``base`` holds the spans of a fixed format, ``added`` those found by
     context; each span has first (from 0), kind, until (exclusive) and hit.
     An added span overlaps no base span. A pattern needs ``MIN_SEEDS``
-    different seeds, and must introduce personal data in half of its uses in
+    different seeds, of a fixed format or found by earlier patterns, and must introduce personal data in half of its uses in
     all texts. Null and empty texts have no span, and
     each row is searched, repeated rows too.
     """
@@ -119,8 +127,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     strings = found.select(F.explode(F.concat("seeds", "other")).alias("s")).where("s.context is not null")
     strings = stage(strings.select("s.context", F.expr("nullif(s.kind, 'other')").alias("kind"), F.col("s.hit").alias("item")), "pattern-strings")
     # Only contexts before enough different strings can become patterns.
-    seeded = strings.groupBy("context").agg(F.count_distinct("item").alias("items"), F.count("kind").alias("formatted"))
-    seeded = stage(seeded.where((F.col("items") >= MIN_SEEDS) & (F.col("formatted") > 0)).select("context"), "contexts")
+    seeded = strings.groupBy("context").agg(F.count_distinct("item").alias("items"))
+    seeded = stage(seeded.where(F.col("items") >= MIN_SEEDS).select("context"), "contexts")
 
     # How often each of these contexts occurs, whatever follows it.
     words = F.split(F.lower(F.regexp_replace("text", "[0-9]", "0")), r"\s+")

@@ -58,6 +58,16 @@ def test_contexts_reveal_unformatted_numbers(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    """Account numbers with letters are found behind a known context, and by them a context without any fixed format."""
+    accounts = ["DE12 3456 7890 1234 5678 90", "GB98ABCD12345678901234", "X12-998-77B", "FR76 1234 5678 9012 3456 7890 123"]
+    texts = [f"pay to account {number} now" for number in ["4111 1111 1111 1111", "5500 0000 0000 0004", "4012888888881881", "4222222222222", "6011000000000004", *accounts]]
+    texts += [f"refund goes into {number} today" for number in [*accounts, "NL00BANK0123456789"]] + ["part of model AB-1234-C is sold"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    added = {r.doc_id: [s.hit for s in r.added] for r in personal_data.personal_data(docs).collect()}
+    assert [added[i] for i in range(len(texts))] == [[]] * 5 + [[a] for a in accounts] * 2 + [["NL00BANK0123456789"], []]
+
+
 def test_contexts_are_judged_by_their_uses_in_all_texts(spark):
     """Words that mostly stand before plain words reveal nothing, though all texts with long numbers have an address behind them."""
     texts = [f"the note was sent to user{chr(97 + i)}@example.com" for i in range(6)] + ["it was sent to the printer"] * 40
