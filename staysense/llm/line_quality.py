@@ -1,6 +1,7 @@
 """Line-first quality rules: clean the lines, then judge what is left.
 
-Each line is tested for broken punctuation, navigation and boilerplate.
+Each line is tested for broken punctuation, navigation and boilerplate, and
+runs of short lines for menus.
 Failing lines are removed, and a document that loses too much of its text
 that way is rejected.
 """
@@ -32,6 +33,14 @@ BOILERPLATE = re.compile(
 DOUBLED_MARK = re.compile(rb"[!?#*$%&~=_]{2,}(?=\s|$)")
 #: Separators of menus, breadcrumbs and table cells standing alone.
 SEPARATOR = re.compile(rb"(?<!\S)(?:[|<>/*]|\xc2\xbb|\xc2\xb7|\xe2\x80\xa2)(?!\S)")
+#: Marks that sentences and verse have and menu labels lack, of several scripts; brackets and the like stand in code.
+SENTENCE_MARK = re.compile(r"[.,;:!?](?=\s|$)|…|。|、|，|！|？|；|।|؟|،|[=(){}\[\]<>]".encode())
+#: A mark or number that begins an item of a list.
+ITEM = re.compile(rb"\s*(?:[-+*0-9]|[A-Za-z][.)]\s|\xe2\x80[\x93\x94\xa2])")
+MENU_LINES = 6
+LABEL_WORDS = 4
+LABEL_BYTES = 60
+"""Bounds labels in scripts without spaces, where a line of prose is one word."""
 
 
 def line_fault(line: bytes) -> str | None:
@@ -54,6 +63,27 @@ def line_fault(line: bytes) -> str | None:
     return None
 
 
+def menu_lines(lines: list[bytes]) -> set[int]:
+    """Numbers of the lines that belong to a menu with one label per line.
+
+    A menu is a run of ``MENU_LINES`` or more short lines without a sentence
+    mark or an item's number or bullet; blank lines do not end it. Headings
+    stand between longer lines, and verse has longer lines or marks.
+    """
+    found, run = set(), []
+    for number, line in enumerate([*lines, b"."]):
+        words = len(line.split(None, LABEL_WORDS))
+        if not words:
+            continue
+        if words <= LABEL_WORDS and len(line.strip()) <= LABEL_BYTES and not SENTENCE_MARK.search(line) and not ITEM.match(line):
+            run.append(number)
+            continue
+        if len(run) >= MENU_LINES:
+            found.update(run)
+        run = []
+    return found
+
+
 def repeated_words(words: list[bytes], window: int = 3) -> int:
     """Words inside windows of ``window`` words that occur twice or more."""
     windows = list(zip(*(words[i:] for i in range(window))))
@@ -72,11 +102,12 @@ def quality(text: bytes, max_lost_share: float = MAX_LOST_SHARE) -> dict:
     """Counts, verdict and cleaned text of one document."""
     words, lines = text.split(), text.split(b"\n")
     earlier, clean, n_dup, lost = set(), [], 0, 0
-    for line in lines:
+    menu = menu_lines(lines)
+    for number, line in enumerate(lines):
         if filled := line.split():
             n_dup += line in earlier
             earlier.add(line)
-        if filled and line_fault(line.lower()):
+        if filled and (number in menu or line_fault(line.lower())):
             lost += sum(map(len, filled))
         else:
             clean.append(line)

@@ -86,6 +86,20 @@ def test_quality_counts_and_verdicts(spark):
     assert got[6].clean_text == clean and got[0].clean_text == clean
 
 
+def test_menus_with_one_label_per_line():
+    labels = ["Home", "World news", "Sport", "", "Weather", "About us", "Contact", "Jobs and careers", "Help"]
+    assert not line_quality.quality("\n".join(f"{x} {i}" if x else x for i in range(8) for x in labels).encode())["kept"]
+    prose = "The river rose in the night and nobody in the town had seen it coming."
+    headed = "\n".join(f"Chapter {x}\n\n{prose}" for x in ("one", "two", "three", "four", "five", "six", "seven"))
+    bullets = "\n".join(["What to bring:", *(f"- {x}" for x in "rope tent stove lamp map knife".split()), *(f"{i}. pack {i}" for i in range(8))])
+    verse = "The wind is low,\nthe light is long\nand every bird\nhas lost its song;\nthe road goes on\nbeyond the hill\nwhere all the water in the mill\nstands still."
+    wrapped = "\n".join(["河水在夜里上涨而镇上没有人看见它的到来直到第二天早晨人们才知道"] * 8)
+    for text in (headed, bullets, verse, wrapped):
+        assert line_quality.quality(text.encode())["n_failed_lines"] == 0
+    mixed = line_quality.quality(f"{prose}\n{chr(10).join(labels)}\n{prose}".encode())
+    assert mixed["clean_text"].decode() == f"{prose}\n\n{prose}"
+
+
 def all_paths(model, symbols):
     """Probability of a sequence as the sum over every path of states."""
     total = 0.0
