@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,6 +98,26 @@ def test_licences_by_notice_and_by_folder(spark):
     assert licenses.file_licenses(docs.limit(0)).count() == 0
 
 
+def test_standard_licence_texts_without_a_title(spark):
+    def wrapped(text, mark=""):
+        return "\n".join(mark + line for line in textwrap.wrap(text, 70))
+
+    bsd = licenses.BSD_GRANT + licenses.BSD_NAMES
+    files = {
+        "m/LICENSE": ("MIT", "Copyright (c) 2020 A. Author\n\n" + wrapped(licenses.MIT_GRANT) + "\n\n" + wrapped(licenses.MIT_REST)),
+        "m/x.py": ("MIT", "x = 1"),
+        "b/COPYING": ("BSD-3-Clause", "Copyright 2021 A. Author\n\n" + wrapped(bsd) + "\n\n" + wrapped(licenses.BSD_REST)),
+        "c/y.py": ("BSD-2-Clause", "# Copyright 2021 A. Author\n#\n" + wrapped(licenses.BSD_GRANT, "# ") + "\n#\n" + wrapped(licenses.BSD_REST, "# ") + "\nimport os\n"),
+        "d/z.c": ("GPL-2.0", "/*\n" + wrapped(licenses.TEMPLATES["GPL-2.0"][1], " * ") + "\n */\nint x;"),
+        "e/w.txt": ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        "f/v.txt": (None, "a copy of this software\nis sold with the files\nwithout any charge"),
+    }
+    rows = [(i, p, t) for i, (p, (_, t)) in enumerate(files.items())]
+    rows += [(100 + i, f"filler/{i}", " ".join(random.Random(i).choices(WORDS, k=40))) for i in range(60)]
+    got = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(rows, "doc_id bigint, path string, text string")).collect()}
+    assert {p: got[p] for p in files} == {p: name for p, (name, _) in files.items()}
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     rng = random.Random(2)
