@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Rows with a recognised language. Null texts and texts without a letter go."""
     model = language_id.train(docs)
-    return docs.where(language_id.language(F.col("text"), model)["score"] >= MIN_LANGUAGE_SCORE)
+    return language_id.with_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -61,6 +61,7 @@ TYPES = {
     "array<smallint>": pa.list_(pa.int16()),
     "array<int>": pa.list_(pa.int32()),
     "array<bigint>": pa.list_(pa.int64()),
+    "array<double>": pa.list_(pa.float64()),
     "array<binary>": pa.list_(pa.binary()),
 }
 

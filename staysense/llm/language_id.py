@@ -1,8 +1,9 @@
 """Language identification by words, with character n-grams for unseen words.
 
-A word the model knows counts by its log frequency in each language. Any
+A word seen in training counts by its log frequency in each language. Any
 other word is cut into character n-grams, the longest first, until a length
-has n-grams the model knows.
+has n-grams the model knows. Tasks hold the words most frequent within some
+language; the other learnt words are joined.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staysense.llm.common import map_batches, stage
@@ -65,13 +66,18 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Log frequency per language of the most frequent words and n-grams."""
+    """Log frequency per language of the most frequent words and n-grams.
+
+    ``rest`` has the other learnt words: item, and gains, by which their log
+    frequencies differ from what their n-grams give. It is None without any.
+    """
 
     languages: list[str]
     words: dict[str, int]
     word_logs: np.ndarray
     grams: np.ndarray
     gram_logs: np.ndarray
+    rest: DataFrame | None = None
 
     def unseen(self, words: list[str]) -> np.ndarray:
         """Mean log frequency of each word's longest known n-grams; 0 in every language if it has none."""
@@ -99,39 +105,46 @@ class Model:
         return sums(logs, np.fromiter(map(len, words), np.int64, len(words)))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """Rows (language, item, n) of at most ``limit`` of the most frequent items.
+def most_frequent(counts: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """Rows (language, item, n) of at most ``limit`` items, and how many items there are.
 
-    Items are cut at a count, found from a histogram with eight steps per
-    doubling, so nothing has to be sorted and only the chosen rows travel.
+    Items go by their share of the language in which it is largest, so a small
+    language keeps its common words beside a large one. They are cut at a
+    share, found from a histogram with eight steps per doubling, so nothing
+    has to be sorted and only the chosen rows travel.
     """
-    totals = counts.groupBy("item").agg(F.sum("n").alias("total")).withColumn("step", F.floor(F.log2("total") * 8))
+    sizes = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("size")))
+    shares = counts.join(sizes, "language").groupBy("item").agg(F.max(F.col("n") / F.col("size")).alias("share"))
+    shares = shares.select("item", F.floor(F.log2("share") * 8).alias("step"))
+    steps = sorted(shares.groupBy("step").count().collect(), reverse=True)
     seen, least = 0, None
-    for step, items in sorted(totals.groupBy("step").count().collect(), reverse=True):
+    for step, items in steps:
         seen += items
         if seen > limit:
             break
         least = step
-    return counts.join(totals.where(F.col("step") >= F.lit(least)), "item").select("language", "item", "n")
+    return counts.join(shares.where(F.col("step") >= F.lit(least)), "item").select("language", "item", "n"), sum(items for _, items in steps)
+
 
+def log_frequencies(counts: np.ndarray, sizes: np.ndarray, distinct: int) -> np.ndarray:
+    return np.log((counts + 0.5) / (sizes + 0.5 * (distinct + 1)))
 
-def log_table(rows: pa.Table, totals: dict[str, int], languages: list[str]) -> tuple[dict, np.ndarray]:
+
+def log_table(rows: pa.Table, sizes: np.ndarray, languages: list[str], distinct: int) -> tuple[dict, np.ndarray]:
     """Items numbered, and their smoothed log frequencies by language."""
     index: dict = {}
     found = [(index.setdefault(item, len(index)), languages.index(language), n) for language, item, n in zip(*(c.to_pylist() for c in rows.columns), strict=True)]
     counts = np.zeros((len(index), len(languages)))
     for item, language, n in found:
         counts[item, language] = n
-    size = np.array([totals.get(x, 0) for x in languages])
-    return index, np.log((counts + 0.5) / (size + 0.5 * (len(index) + 1)))
+    return index, log_frequencies(counts, sizes, distinct)
 
 
 def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Count the words of all labelled ``rows`` and the n-grams of those words.
 
-    The model keeps the ``MODEL_WORDS`` most frequent words and the
-    ``MODEL_GRAMS`` most frequent n-grams; other words are left to the
-    n-grams. Rows without a text or a language teach nothing.
+    Tasks get up to ``MODEL_WORDS`` words and ``MODEL_GRAMS`` n-grams; the
+    other words stay in a table. Rows without a text or a language teach nothing.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -177,14 +190,32 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
     grams = summed(map_batches(words, count_grams, "language string, item bigint, n bigint"))
     totals = {table: dict(counts.groupBy("language").agg(F.sum("n")).collect()) for table, counts in (("words", words), ("grams", grams))}
     languages = sorted(totals["words"])
-    index, gram_logs = log_table(most_frequent(grams, MODEL_GRAMS).toArrow(), totals["grams"], languages)
+    word_sizes, gram_sizes = (np.array([totals[table].get(x, 0) for x in languages]) for table in ("words", "grams"))
+    chosen, distinct = most_frequent(grams, MODEL_GRAMS)
+    index, gram_logs = log_table(chosen.toArrow(), gram_sizes, languages, distinct)
     keys = np.fromiter(index, np.int64, len(index))
     order = keys.argsort()
-    return Model(languages, *log_table(most_frequent(words, MODEL_WORDS).toArrow(), totals["words"], languages), keys[order], gram_logs[order])
+    chosen, distinct = most_frequent(words, MODEL_WORDS)
+    chosen = stage(chosen, "language-words")
+    model = Model(languages, *log_table(chosen.toArrow(), word_sizes, languages, distinct), keys[order], gram_logs[order])
+    if len(model.words) == distinct:
+        return model
 
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-def language(text: Column, model: Model) -> Column:
-    """Language of a text with its score: struct<lang_pred, score>.
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            items = batch.column(0).to_pylist()
+            counts = np.array(batch.column(1).to_pylist(), np.float64).reshape(len(items), len(languages))
+            yield {"item": items, "gains": list(log_frequencies(counts, word_sizes, distinct) - shared.value.unseen(items))}
+
+    by_language = F.array(*(F.sum(F.when(F.col("language") == x, F.col("n")).otherwise(0)) for x in languages))
+    rest = words.join(chosen.select("item").distinct(), "item", "left_anti").groupBy("item").agg(by_language.alias("counts"))
+    return replace(model, rest=stage(map_batches(rest, gains, "item string, gains array<double>"), "language-words"))
+
+
+def with_language(rows: DataFrame, model: Model, text_col: str = "text", keep: tuple[str | Column, ...] = ("*",)) -> DataFrame:
+    """The columns ``keep`` of every row as ``row``, with its text's language and score: (row, lang_pred, score).
 
     ``score`` is the language's posterior at the mean log frequency per word,
     so it says how clearly words tell the languages apart whatever the text's
@@ -192,9 +223,10 @@ def language(text: Column, model: Model) -> Column:
     as is everything if the model has seen no labelled row. Ties go to the
     first language in alphabetical order.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model, rest=None))
+    joins = model.rest is not None
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<logs: array<double>, n: double, others: array<string>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         frequent = model.score(list(model.words))
@@ -206,14 +238,26 @@ def language(text: Column, model: Model) -> Column:
                 new = list(set().union(*tokens) - model.words.keys())
                 index = model.words | dict(zip(new, count(len(frequent))))
                 scores = np.concatenate([frequent, model.score(new)])
+                others = {token: [word for word in WORD.findall(token) if word not in model.words] for token in new} if joins else {}
                 for text, own in zip(texts, tokens):
                     if not model.languages or not any(map(str.isalpha, text)):
-                        out.append({"lang_pred": UNKNOWN, "score": 0.0})
+                        out.append(None)
                         continue
                     *logs, n = scores[np.fromiter(map(index.__getitem__, own), np.int64, len(own))].sum(axis=0)
-                    mean = np.array(logs) / max(n, 1)
-                    best = int(mean.argmax())
-                    out.append({"lang_pred": model.languages[best], "score": float(1 / np.exp(mean - mean[best]).sum())})
-            yield pa.array(out, type=pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
-
-    return run(text.cast("string"))
+                    out.append({"logs": logs, "n": n, "others": [word for token in own if token in others for word in others[token]]})
+            yield pa.array(out, type=pa.struct([("logs", pa.list_(pa.float64())), ("n", pa.float64()), ("others", pa.list_(pa.string()))]))
+
+    found = rows.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("line"), run(F.col(text_col).cast("string")).alias("found"))
+    logs = F.col("found.logs")
+    if joins:
+        found = stage(found, "language-scores")
+        learnt = found.select("line", F.explode("found.others").alias("item")).join(model.rest, "item")
+        learnt = learnt.groupBy("line").agg(F.array(*(F.sum(F.col("gains")[i]) for i in range(len(model.languages)))).alias("gains"))
+        found = found.join(learnt, "line", "left")
+        logs = F.when(F.col("gains").isNull(), logs).otherwise(F.zip_with(logs, "gains", lambda a, b: a + b))
+    means = found.select("row", F.transform(logs, lambda x: x / F.greatest("found.n", F.lit(1.0))).alias("means")).withColumn("best", F.array_max("means"))
+    names = F.array(*map(F.lit, model.languages or [UNKNOWN]))
+    spread = F.aggregate("means", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best")))
+    return means.select(
+        "row", F.coalesce(F.get(names, (F.array_position("means", F.col("best")) - 1).cast("int")), F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce(1 / spread, F.lit(0.0)).alias("score")
+    )

@@ -36,8 +36,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; one fold of three is held out of training."""
     docs, held_out = documents(spark, data_dir), in_fold("doc_id", 3, 1)
     model = language_id.train(docs.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("found"))
-    return found.select("doc_id", "held_out", "found.*")
+    found = language_id.with_language(docs, model, keep=("doc_id", held_out.alias("held_out")))
+    return found.select("row.*", "lang_pred", "score")
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def texts(spark):
 def test_languages_of_held_out_texts(texts):
     held_out = in_fold("doc_id", 3, 1)
     model = language_id.train(texts.where(~held_out))
-    found = texts.select("doc_id", "lang", held_out.alias("held_out"), language_id.language(F.col("text"), model).alias("f")).select("*", "f.*")
+    found = language_id.with_language(texts, model, keep=("doc_id", "lang", held_out.alias("held_out"))).select("row.*", "lang_pred", "score")
     rows = {r.doc_id: r for r in found.collect()}
     tested = [r for r in rows.values() if r.doc_id < 900 and r.held_out]
     assert len(tested) > 20 and all(r.lang_pred == r.lang for r in tested)
@@ -49,9 +49,27 @@ def test_unseen_words_fall_back_to_shorter_grams(texts):
     assert not model.unseen(["漢"]).any()
 
 
+def test_words_that_tasks_do_not_hold_count_as_learnt(spark, texts, monkeypatch):
+    """Scores do not depend on how many words are held, and a small language has its share of them."""
+    small = spark.createDataFrame([(1000 + i, f"zu{'xyz'[i]} zuq", "zz", "x") for i in range(3)], texts.schema)
+    rows = texts.union(small)
+
+    def scores():
+        model = language_id.train(rows)
+        return model, {r.row.doc_id: (r.lang_pred, r.score) for r in language_id.with_language(rows, model).collect()}
+
+    model, want = scores()
+    assert model.rest is None
+    monkeypatch.setattr(language_id, "MODEL_WORDS", 12)
+    model, got = scores()
+    assert "zuq" in model.words and len(model.words) <= 12 and model.rest.count() > 100
+    assert {i: x for i, (x, _) in got.items()} == {i: x for i, (x, _) in want.items()} and all(got[1000 + i][0] == "zz" for i in range(3))
+    assert [got[i][1] for i in want] == pytest.approx([x for _, x in want.values()])
+
+
 def test_without_labels_everything_is_undetermined(texts):
     model = language_id.train(texts.limit(0))
-    assert {r[0] for r in texts.select(language_id.language(F.col("text"), model)["lang_pred"]).collect()} == {"und"}
+    assert {r.lang_pred for r in language_id.with_language(texts, model).collect()} == {"und"}
 
 
 @pytest.mark.parametrize(
