@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from staysense.llm import language_id, repeated_lines, simhash, source_mixing, token_packing
 from staysense.llm.common import documents, stage
 
-MIN_LANGUAGE_SCORE = 0.4
-"""Below this, a text's words hardly tell the known languages apart; an even guess among four scores 0.25."""
+MIN_RECOGNISED = 0.5
+"""Share of a text's words that must look like a known language, whichever it is."""
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rows with a recognised language. Null texts and texts without a letter go."""
+    """Rows whose words are mostly recognised. Null texts and texts without a letter go."""
     model = language_id.train(docs)
-    return language_id.with_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    return language_id.with_language(docs, model).where(F.col("recognised") >= MIN_RECOGNISED).select("row.*")
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ UNKNOWN = "und"
 FLUSH = 100_000
 SLICE = 500
 """Texts a task works on at a time, to bound the words it holds."""
+TELLING_LENGTH = 3
+"""An unseen word is recognised by a known n-gram at least this long; shorter ones occur in any text of a script."""
 KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 """Odd multiplier of the n-gram keys; among a million n-grams, two share a key with a chance below one in ten million."""
 WORD = re.compile(r"[^\W\d_]+")
@@ -69,7 +71,8 @@ class Model:
     """Log frequency per language of the most frequent words and n-grams.
 
     ``rest`` has the other learnt words: item, and gains, by which their log
-    frequencies differ from what their n-grams give. It is None without any.
+    frequencies, and a last 1 for being recognised, differ from what their
+    n-grams give. It is None without any.
     """
 
     languages: list[str]
@@ -81,7 +84,11 @@ class Model:
 
     def unseen(self, words: list[str]) -> np.ndarray:
         """Mean log frequency of each word's longest known n-grams; 0 in every language if it has none."""
-        means = np.zeros((len(words), len(self.languages)))
+        return self.by_grams(words)[:, :-1]
+
+    def by_grams(self, words: list[str]) -> np.ndarray:
+        """The values of ``unseen``, and in a last column whether the word is recognised."""
+        means = np.zeros((len(words), len(self.languages) + 1))
         left = np.arange(len(words) if len(self.grams) else 0)
         for n in GRAM_LENGTHS:
             keys, sizes = grams_of([words[i] for i in left], n)
@@ -89,19 +96,20 @@ class Model:
             known = self.grams[at] == keys
             found = np.bincount(np.repeat(np.arange(len(left)), sizes)[known], minlength=len(left))
             some = found > 0
-            means[left[some]] = sums(self.gram_logs[at[known]], found)[some] / found[some, None]
+            means[left[some], :-1] = sums(self.gram_logs[at[known]], found)[some] / found[some, None]
+            means[left[some], -1] = n >= TELLING_LENGTH
             left = left[~some]
         return means
 
     def score(self, tokens: list[str]) -> np.ndarray:
-        """Per token, the summed log frequency of its words in each language, and their number in a last column."""
+        """Per token, the summed log frequency of its words in each language, how many are recognised, and their number."""
         words = [WORD.findall(token) for token in tokens]
         flat = list(chain.from_iterable(words))
         at = np.fromiter((self.words.get(word, -1) for word in flat), np.int64, len(flat))
-        logs = np.ones((len(flat), len(self.languages) + 1))
-        logs[at >= 0, :-1] = self.word_logs[at[at >= 0]]
+        logs = np.ones((len(flat), len(self.languages) + 2))
+        logs[at >= 0, :-2] = self.word_logs[at[at >= 0]]
         new = np.flatnonzero(at < 0)
-        logs[new, :-1] = self.unseen([flat[i] for i in new])
+        logs[new, :-1] = self.by_grams([flat[i] for i in new])
         return sums(logs, np.fromiter(map(len, words), np.int64, len(words)))
 
 
@@ -207,7 +215,8 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
         for batch in batches:
             items = batch.column(0).to_pylist()
             counts = np.array(batch.column(1).to_pylist(), np.float64).reshape(len(items), len(languages))
-            yield {"item": items, "gains": list(log_frequencies(counts, word_sizes, distinct) - shared.value.unseen(items))}
+            learnt = np.column_stack([log_frequencies(counts, word_sizes, distinct), np.ones(len(items))])
+            yield {"item": items, "gains": list(learnt - shared.value.by_grams(items))}
 
     by_language = F.array(*(F.sum(F.when(F.col("language") == x, F.col("n")).otherwise(0)) for x in languages))
     rest = words.join(chosen.select("item").distinct(), "item", "left_anti").groupBy("item").agg(by_language.alias("counts"))
@@ -215,12 +224,14 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
 
 
 def with_language(rows: DataFrame, model: Model, text_col: str = "text", keep: tuple[str | Column, ...] = ("*",)) -> DataFrame:
-    """The columns ``keep`` of every row as ``row``, with its text's language and score: (row, lang_pred, score).
+    """The columns ``keep`` of every row as ``row``, with its text's language: (row, lang_pred, score, recognised).
 
     ``score`` is the language's posterior at the mean log frequency per word,
     so it says how clearly words tell the languages apart whatever the text's
-    length. Null texts and texts without a letter are ``und`` with score 0,
-    as is everything if the model has seen no labelled row. Ties go to the
+    length. ``recognised`` is the share of the text's words that were learnt
+    or have telling n-grams, however many and like the languages are. Null
+    texts and texts without a letter are ``und`` with 0 in both, as is
+    everything if the model has seen no labelled row. Ties go to the
     first language in alphabetical order.
     """
     shared = rows.sparkSession.sparkContext.broadcast(replace(model, rest=None))
@@ -252,12 +263,17 @@ def with_language(rows: DataFrame, model: Model, text_col: str = "text", keep: t
     if joins:
         found = stage(found, "language-scores")
         learnt = found.select("line", F.explode("found.others").alias("item")).join(model.rest, "item")
-        learnt = learnt.groupBy("line").agg(F.array(*(F.sum(F.col("gains")[i]) for i in range(len(model.languages)))).alias("gains"))
+        learnt = learnt.groupBy("line").agg(F.array(*(F.sum(F.col("gains")[i]) for i in range(len(model.languages) + 1))).alias("gains"))
         found = found.join(learnt, "line", "left")
         logs = F.when(F.col("gains").isNull(), logs).otherwise(F.zip_with(logs, "gains", lambda a, b: a + b))
-    means = found.select("row", F.transform(logs, lambda x: x / F.greatest("found.n", F.lit(1.0))).alias("means")).withColumn("best", F.array_max("means"))
+    means = found.select("row", F.transform(logs, lambda x: x / F.greatest("found.n", F.lit(1.0))).alias("means"))
+    means = means.select("row", F.slice("means", 1, len(model.languages)).alias("means"), F.get("means", F.lit(len(model.languages))).alias("recognised"))
+    means = means.withColumn("best", F.array_max("means"))
     names = F.array(*map(F.lit, model.languages or [UNKNOWN]))
     spread = F.aggregate("means", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best")))
     return means.select(
-        "row", F.coalesce(F.get(names, (F.array_position("means", F.col("best")) - 1).cast("int")), F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce(1 / spread, F.lit(0.0)).alias("score")
+        "row",
+        F.coalesce(F.get(names, (F.array_position("means", F.col("best")) - 1).cast("int")), F.lit(UNKNOWN)).alias("lang_pred"),
+        F.coalesce(1 / spread, F.lit(0.0)).alias("score"),
+        F.coalesce("recognised", F.lit(0.0)).alias("recognised"),
     )

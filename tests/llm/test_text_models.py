@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staysense.llm import language_id, line_quality, markov_lm
 from staysense.llm.common import in_fold
 
@@ -67,6 +68,18 @@ def test_words_that_tasks_do_not_hold_count_as_learnt(spark, texts, monkeypatch)
     assert [got[i][1] for i in want] == pytest.approx([x for _, x in want.values()])
 
 
+def test_texts_stay_by_what_is_recognised(spark):
+    """Texts of languages that are alike stay; a text of no known language goes, though there are only two."""
+    rng = random.Random(5)
+    alike = [(i, invented(rng, "aa", 40), f"a{i % 3}") for i in range(30)]
+    two = [(i, invented(rng, lang, 40), lang) for i, lang in enumerate(["aa", "bb"] * 10)]
+    strange = [(100, "ξένο κείμενο χωρίς γνωστή λέξη", None), (101, "xqzv wjpf vvkq", None), (102, None, "aa"), (103, "12 !", None), (104, invented(rng, "bb", 40), None)]
+    for rows, want in ((alike, set(range(30))), (two + strange, {*range(20), 104})):
+        docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+        kept = corpus_pipeline.known_language(spark, docs, "")
+        assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == want
+
+
 def test_without_labels_everything_is_undetermined(texts):
     model = language_id.train(texts.limit(0))
     assert {r.lang_pred for r in language_id.with_language(texts, model).collect()} == {"und"}
