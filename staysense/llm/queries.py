@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysense.llm import exact_copies, language_id, line_quality, markov_lm, personal_data, repeated_lines, simhash, source_mixing, token_packing
+from staysense.llm import (
+    chat_format,
+    exact_copies,
+    language_id,
+    line_quality,
+    markov_lm,
+    personal_data,
+    repeated_lines,
+    simhash,
+    source_divergence,
+    source_mixing,
+    token_packing,
+    vector_codes,
+)
 from staysense.llm.common import documents, in_fold
 
 
@@ -55,14 +69,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their places in training sequences.
+def byte_vocabulary() -> str:
+    """``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
-    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that
-    TOKENIZER_DIR names.
-    """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_packing.pack(token_packing.pieces(documents(spark, data_dir), tokenizer, with_ids=False))
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's pieces with their places in training sequences."""
+    return token_packing.pack(token_packing.pieces(documents(spark, data_dir), tokenizer or byte_vocabulary(), with_ids=False))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +85,32 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     plan, blocks = source_mixing.mixing_plan(docs)
     mixed = source_mixing.mix_by_plan(docs.select("doc_id", "source"), plan, blocks)
     return mixed.select("row.doc_id", "source", "weight", "pass", "block_order", "place")
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the words each one over-uses."""
+    return source_divergence.source_divergence(documents(spark, data_dir))
+
+
+def conversation_digests(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Turns and learnt texts of every conversation as digests, read back from its token ids and mask."""
+    tokenizer = tokenizer or byte_vocabulary()
+    formatted = chat_format.format_conversations(turns, tokenizer)
+    learnt = F.array_join("learnt", "")
+    return chat_format.read_conversations(formatted, tokenizer).select(
+        "conv_id",
+        (F.size("parts") / 2).cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("parts", lambda p: F.concat(p, F.lit("\n"))), "").cast("binary"), 256).alias("turns_sha256"),
+        F.length(learnt).cast("bigint").alias("loss_chars"),
+        F.sha2(learnt.cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code and error of every embedding, the error of its label, and the digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c.cast("bigint"))), 2, "0")), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -35,7 +35,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` JSON file, whose ids follow the order of its merges."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        whole = json.load(file)
+    model, special = whole["model"], {t["content"]: t["id"] for t in whole["added_tokens"] if t["special"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     # Bytes without a printable character of their own are written as the characters from 256 on.
     letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
@@ -44,7 +45,7 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     if ids != sorted(ids):
         raise ValueError("the vocabulary's ids do not follow the order of its merges")
     ranks = {bytes(letters[c] for c in token): model["vocab"][token] for token in [*letters, *merged]}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class WordCache:
@@ -53,11 +54,13 @@ class WordCache:
     A single space between two other characters always starts a new token,
     so a text's ids are those of its first word and of each later word with
     its space. Texts with any other white space next to a space are encoded
-    directly.
+    directly. Special tokens spelled out in a text get their own ids, or with
+    ``special=False`` are ordinary text.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
+    def __init__(self, encoding: tiktoken.Encoding, special: bool = True) -> None:
         self.encoding = encoding
+        self.allowed = "all" if special else frozenset()
         self.lengths = np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)], np.int32)
         self.clear()
 
@@ -67,11 +70,14 @@ class WordCache:
         self.starts = np.zeros(1, np.int64)
         self.odd = np.zeros(0, bool)
 
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode(text, allowed_special=self.allowed, disallowed_special=()), np.int32)
+
     def learn(self, words: list[str]) -> None:
         """Encode new words in one call and cut the ids where the words end."""
         odd = [not w[1:] or w[1].isspace() or w[-1].isspace() for w in words]
         plain = [" x" if o else w for w, o in zip(words, odd)]
-        ids = np.array(self.encoding.encode_ordinary("".join(plain)), np.int32)
+        ids = self.ids_of("".join(plain))
         token_ends = np.cumsum(self.lengths[ids])
         word_ends = np.cumsum([len(w.encode()) for w in plain])
         self.starts = np.concatenate([self.starts, len(self.ids) + 1 + np.searchsorted(token_ends, word_ends)])
@@ -95,7 +101,7 @@ class WordCache:
             self.learn(["\n" + w[1:] if w[:1] == " " else " " + w for w in new])
         for text, row in zip(texts, rows):
             if self.odd[row].any():
-                yield np.array(self.encoding.encode_ordinary(text), np.int32)
+                yield self.ids_of(text)
                 continue
             starts, n = self.starts[row], self.starts[row + 1] - self.starts[row]
             ends = np.cumsum(n)

@@ -169,13 +169,14 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_cached_ids_equal_the_tokenizers(tokenizer):
+@pytest.mark.parametrize("special", [True, False])
+def test_cached_ids_equal_the_tokenizers(tokenizer, special):
     rng = random.Random(12)
     parts = ["word", "Don't", "'s", "é", "漢字", "😀", "  ", "\n", " \n ", "\t", " ", "　", "12,5", "<|endoftext|>", "x\ny", "", "'", "--", "\x1c"]
     texts = [rng.choice((" ", "", " ")).join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    cache = token_packing.WordCache(token_packing.load_encoding(tokenizer))
+    plain.encode_special_tokens = not special
+    cache = token_packing.WordCache(token_packing.load_encoding(tokenizer), special)
     for at in range(0, len(texts), 500):
         some = texts[at : at + 500]
         for text, got, want in zip(some, cache.encode(some), plain.encode_batch(some, add_special_tokens=False)):
