@@ -141,8 +141,11 @@ class TreeSettings:
     max_depth: int = 6
     step_size: float = 0.05
     subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    min_instances_per_node: int = 5
+    feature_share: float = 0.8
+    min_child_weight: float = 5.0
+    l1: float = 0.1
+    l2: float = 1.0
+    bins: int = 64
     seed: int = 42
     test_fraction: float = 0.2
     folds: int = 5

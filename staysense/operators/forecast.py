@@ -161,29 +161,31 @@ def standin_forecasts(
 
 
 # ----------------------------------------------------------------- scoring
-def score_demand(demand_feats: DataFrame, prediction: str = "prediction", window_rows: int = 1000) -> DataFrame:
+def score_demand(demand_feats: DataFrame, prediction: Column, window_rows: int = 1000) -> DataFrame:
     """Demand forecast and confidence for each city's latest 14 rows.
 
+    ``prediction`` is computed only for the rows that need it.
+
     Confidence compares a prediction with the mean and population deviation
     of the predictions of the last ``window_rows`` rows in (city, date)
     order; that tail is a top-k, so it is bounded.
     """
-    tail = demand_feats.orderBy(F.col("city").desc(), F.col("date").desc()).limit(window_rows)
-    stats = tail.agg(F.avg(prediction).alias("_mu"), F.stddev_pop(prediction).alias("_sigma"))
-    latest = attach_scalars(latest_rows(demand_feats, ["city"]), stats)
-    conf = clip(1 - F.abs(F.col(prediction) - F.col("_mu")) / (3 * F.col("_sigma") + 1e-6), 0.5, 0.99)
+    tail = demand_feats.orderBy(F.col("city").desc(), F.col("date").desc()).limit(window_rows).select(prediction.alias("prediction"))
+    stats = tail.agg(F.avg("prediction").alias("_mu"), F.stddev_pop("prediction").alias("_sigma"))
+    latest = attach_scalars(latest_rows(demand_feats, ["city"]).withColumn("prediction", prediction), stats)
+    conf = clip(1 - F.abs(F.col("prediction") - F.col("_mu")) / (3 * F.col("_sigma") + 1e-6), 0.5, 0.99)
     return latest.select(
         "city",
         "date",
-        round_even(prediction, 3).alias("predicted_demand_index"),
+        round_even("prediction", 3).alias("predicted_demand_index"),
         round_even(conf, 3).alias("confidence"),
     )
 
 
-def score_sellout(sell_feats: DataFrame, probability: str = "probability") -> DataFrame:
+def score_sellout(sell_feats: DataFrame, probability: Column) -> DataFrame:
     """Sell-out probability, expected surge and days until sell-out for each
     hotel's latest 14 rows."""
-    latest = latest_rows(sell_feats, ["property_id"])
+    latest = latest_rows(sell_feats, ["property_id"]).withColumn("probability", probability)
     occ = F.col("occupancy_rate")
     room_left = clip(1 - occ, 0.0, 1.0)
     pace = clip(occ - F.col("occupancy_rate_rolling_7"), 0.001, 0.5)
@@ -191,18 +193,18 @@ def score_sellout(sell_feats: DataFrame, probability: str = "probability") -> Da
     return latest.select(
         "property_id",
         "date",
-        round_even(probability, 3).alias("sellout_probability"),
+        round_even("probability", 3).alias("sellout_probability"),
         F.col("booking_velocity").alias("expected_booking_surge"),
-        F.when(F.col(probability) > 0.5, days).otherwise(F.lit(99)).cast("int").alias("days_until_sellout"),
+        F.when(F.col("probability") > 0.5, days).otherwise(F.lit(99)).cast("int").alias("days_until_sellout"),
     )
 
 
-def score_prices(price_hist: DataFrame, prediction: str = "prediction") -> DataFrame:
+def score_prices(price_hist: DataFrame, prediction: Column) -> DataFrame:
     """Current rate, seven-day forecast, volatility and trend for each
     (hotel, supplier)'s latest 14 quotes."""
-    latest = latest_quotes_per_supplier(price_hist)
+    latest = latest_quotes_per_supplier(price_hist).withColumn("prediction", prediction)
     cur = F.col("net_rate_inr")
-    pred = F.col(prediction)
+    pred = F.col("prediction")
     trend = (
         F.when(pred > 1.02 * cur, F.lit("increasing")).when(pred < 0.98 * cur, F.lit("decreasing")).otherwise(F.lit("stable"))
     )

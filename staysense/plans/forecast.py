@@ -21,21 +21,17 @@ def standin_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand forecast and confidence for each city's latest 14 rows."""
-    f = Inputs(spark, data_dir).demand_features.withColumn("prediction", F.col("city_demand_multiplier_rolling_7"))
-    return fc.score_demand(f)
+    return fc.score_demand(Inputs(spark, data_dir).demand_features, F.col("city_demand_multiplier_rolling_7"))
 
 
 def predict_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell-out probability, surge and days until sell-out for each hotel's latest 14 rows."""
-    f = Inputs(spark, data_dir).occupancy_features
-    f = f.withColumn("probability", F.least(F.col("soldout_freq_30d") / 5.0, F.lit(1.0)))
-    return fc.score_sellout(f)
+    return fc.score_sellout(Inputs(spark, data_dir).occupancy_features, F.least(F.col("soldout_freq_30d") / 5.0, F.lit(1.0)))
 
 
 def predict_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rate, seven-day forecast, volatility and trend per hotel-supplier."""
-    f = Inputs(spark, data_dir).price_history.withColumn("prediction", F.col("net_rate_rolling_7"))
-    return fc.score_prices(f)
+    return fc.score_prices(Inputs(spark, data_dir).price_history, F.col("net_rate_rolling_7"))
 
 
 def _demand_pairs(i: Inputs) -> DataFrame:

@@ -11,7 +11,7 @@ SMALL = TreeSettings(max_iter=2, max_depth=2)
 
 def test_models_are_reused_until_retrained(spark, tiny):
     first = Forecasters(spark, tiny, SMALL)
-    values = first.holdout_predictions("demand").orderBy("city", "date").select("prediction").collect()
+    values = first.holdout_predictions("demand").orderBy("city", "date").select("score").collect()
     assert values
     saved = first.registry.latest("demand")
 
@@ -20,7 +20,7 @@ def test_models_are_reused_until_retrained(spark, tiny):
     assert again.registry.latest("demand") == saved
 
     fresh = Forecasters(spark, tiny, SMALL, retrain=True)
-    assert fresh.holdout_predictions("demand").orderBy("city", "date").select("prediction").collect() == values
+    assert fresh.holdout_predictions("demand").orderBy("city", "date").select("score").collect() == values
     newest = fresh.registry.latest("demand")
     assert newest != saved
     fresh.model("demand")
@@ -29,8 +29,8 @@ def test_models_are_reused_until_retrained(spark, tiny):
 
 def test_an_unfinished_save_is_not_loaded(spark, tiny, tmp_path):
     registry = Forecasters(spark, tiny, SMALL, registry_root=str(tmp_path)).registry
-    (tmp_path / "demand-stopped" / "metadata").mkdir(parents=True)
-    (tmp_path / "saved" / "demand" / "_temporary").mkdir(parents=True)
+    (tmp_path / "demand-stopped").mkdir(parents=True)
+    (tmp_path / "saved" / "_temporary").mkdir(parents=True)
     assert not registry.exists("demand")
 
 
@@ -55,5 +55,5 @@ def test_forecasts_cover_every_hotel_and_beat_a_constant(spark, tiny):
 
     price = forecasters.holdout_predictions("price")
     mean = forecasters.frame("price").where("not is_test").agg(F.avg("label")).first()[0]
-    model, constant = price.agg(F.avg(F.abs(F.col("label") - F.col("prediction"))), F.avg(F.abs(F.col("label") - F.lit(mean)))).first()
+    model, constant = price.agg(F.avg(F.abs(F.col("label") - F.col("score"))), F.avg(F.abs(F.col("label") - F.lit(mean)))).first()
     assert model < constant
