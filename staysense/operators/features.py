@@ -100,17 +100,22 @@ def clean_quotes(rates: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     return fill_medians(current_quotes(rates), fills, ["net_rate_inr"])
 
 
-def occupancy_features(daily_clean: DataFrame) -> DataFrame:
-    """Occupancy, conversion and velocity per hotel-day with trailing means,
-    lags and the 30-row sell-out count."""
-    w = series_window(["property_id"])
-    df = daily_clean.withColumns(
+def occupancy_rates(daily_clean: DataFrame) -> DataFrame:
+    """Occupancy, conversion and velocity of each hotel-day."""
+    return daily_clean.withColumns(
         {
             "occupancy_rate": ratio_or_zero("rooms_sold", "base_inventory_rooms"),
             "conversion_rate": ratio_or_zero("rooms_sold", "booking_requests"),
             "booking_velocity": F.col("booking_requests").cast("double"),
         }
     )
+
+
+def occupancy_features(daily_clean: DataFrame) -> DataFrame:
+    """Occupancy, conversion and velocity per hotel-day with trailing means,
+    lags and the 30-row sell-out count."""
+    w = series_window(["property_id"])
+    df = occupancy_rates(daily_clean)
     cols = {}
     cols.update(rolling_mean_columns("occupancy_rate", w, [7, 14]))
     cols.update(rolling_mean_columns("booking_velocity", w, [7]))

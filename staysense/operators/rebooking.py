@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from staysense.config import REBOOKING, RebookingRules
 from staysense.functions.columns import clip, round_even
 from staysense.operators.cleaning import current_quotes
+from staysense.session import attach_scalars
 
 BOOKING_COLS = (
     "booking_id",
@@ -364,3 +365,58 @@ def best_offers(decisions: DataFrame, keys: Sequence[str] = ("booking_id",)) ->
         ).alias("b")
     )
     return best.select(*keys, "b.row.*")
+
+
+def replacement_quotes(bookings: DataFrame, rates: DataFrame, reference_date: dt.date | None = None) -> DataFrame:
+    """Each confirmed upcoming stay with the cheapest other supplier that could take it over.
+
+    Offers are those of the hotel's latest scrape on or before the reference
+    date (default: the latest booking date), for the same room and meal plan.
+    Only the two cheapest suppliers of each are kept: one of them is not the
+    one that holds the booking. ``new_supplier`` and ``new_rate_inr`` are null
+    where nobody else offers the stay.
+    """
+    refs = reference_dates(bookings.sparkSession, bookings, reference_date)
+    stays = attach_scalars(bookings.dropDuplicates(["booking_id"]), refs).where("booking_status = 'Confirmed' AND stay_checkin_date > ref_date")
+    past = attach_scalars(rates, refs).where("snapshot_date <= ref_date")
+    latest = past.groupBy("property_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    offers = current_quotes(rates.join(latest, ["property_id", "snapshot_date"], "left_semi")).where("availability_flag = 1 AND net_rate_inr > 0")
+    product = ["property_id", "standard_room_type", "meal_plan"]
+    per_supplier = offers.groupBy(*product, "supplier_id").agg(F.min("net_rate_inr").alias("rate"))
+    cheapest = per_supplier.withColumn("rank", F.row_number().over(Window.partitionBy(*product).orderBy("rate", "supplier_id"))).where("rank <= 2")
+    two = cheapest.groupBy(*product).agg(F.min(F.struct("rate", "supplier_id")).alias("first"), F.max(F.struct("rate", "supplier_id")).alias("second"))
+    joined = stays.join(two, product, "left")
+    held = [F.when(F.col(f"{c}.supplier_id") != F.col("supplier_id_booked"), F.col(c)) for c in ("first", "second")]
+    return joined.withColumn("offer", F.coalesce(*held)).select(
+        "booking_id", *product, "supplier_id_booked", "stay_checkin_date", "booked_net_rate_inr",
+        F.col("offer.supplier_id").alias("new_supplier"), F.col("offer.rate").alias("new_rate_inr"),
+    )
+
+
+def supplier_failure_plan(replacements: DataFrame) -> DataFrame:
+    """Per supplier: upcoming stays, how many another one could take over, and the extra cost."""
+    return replacements.groupBy(F.col("supplier_id_booked").alias("supplier_id")).agg(
+        F.count("*").alias("bookings"),
+        F.count("new_supplier").alias("replaceable"),
+        F.sum("booked_net_rate_inr").alias("booked_cost_inr"),
+        F.coalesce(F.sum(F.col("new_rate_inr") - F.col("booked_net_rate_inr")), F.lit(0.0)).alias("extra_cost_inr"),
+    )
+
+
+def bookings_after_moves(bookings: DataFrame, evals: DataFrame, executions: DataFrame) -> DataFrame:
+    """Every booking with the supplier and cost that now hold.
+
+    An evaluation's latest attempt says whether its booking was moved, and the
+    latest of a booking's moves counts. While a move is not invoiced, its
+    estimated cost stands in. A move undone later gives the booking its
+    original values back.
+    """
+    order = F.struct("executed_at", "execution_id")
+    final = executions.groupBy("rebooking_eval_id").agg(F.max(F.struct(order.alias("at"), "moved_flag", "final_cost_inr")).alias("last")).where("last.moved_flag = 1")
+    known = evals.select("rebooking_eval_id", "booking_id", "new_supplier", "new_cost_inr").dropDuplicates(["rebooking_eval_id"])
+    cost = F.coalesce("last.final_cost_inr", "new_cost_inr")
+    moves = final.join(known, "rebooking_eval_id").groupBy("booking_id").agg(F.max(F.struct("last.at", F.col("new_supplier").alias("supplier"), cost.alias("cost"))).alias("move"))
+    moved = F.col("move").isNotNull()
+    values = {"supplier_id_booked": "move.supplier", "booked_net_rate_inr": "move.cost"}
+    joined = bookings.dropDuplicates(["booking_id"]).join(moves, "booking_id", "left")
+    return joined.select(*(F.when(moved, F.col(values[c])).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in bookings.columns))

@@ -374,6 +374,34 @@ def merge_kpis(kpi: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.select(*fresh.columns).unionByName(fresh)
 
 
+def kpi_differences(kpi: DataFrame, blocks: DataFrame, evals: DataFrame) -> DataFrame:
+    """Stored KPI rows that the ledgers do not bear out, and the rows that should stand there.
+
+    Every week of the KPI ledger or of the other two should have exactly one
+    row. Stored and expected rows cancel each other one to one, so surplus
+    copies of a correct row are left over as well.
+    """
+    weeks = source_weeks(blocks, evals).union(kpi.select("week_start")).distinct()
+    expected = kpi_rows(blocks, evals, weeks)
+    money = {"expected_uplift_inr", "margin_recovered_inr"}
+    stored = kpi.select(*(round_even(c, 2).alias(c) if c in money else F.col(c).cast(t) for c, t in expected.dtypes))
+    sides = (("stored", stored.exceptAll(expected)), ("expected", expected.exceptAll(stored)))
+    one, other = (df.select(F.lit(side).alias("side"), "*") for side, df in sides)
+    return one.unionByName(other)
+
+
+def margin_subtotals(evals: DataFrame) -> DataFrame:
+    """Margin of rebookings by city, new supplier and week, with all subtotals.
+
+    A null means that the row covers all values of that column. The rows are
+    first summed by all three, so the eight groupings read those sums.
+    """
+    keys = ("city", "new_supplier", "eval_week")
+    amounts = {"rebookings": F.lit(1), "savings_inr": F.col("savings_inr"), "penalties_inr": F.col("estimated_penalty_inr")}
+    finest = with_decision(evals).where("decision_norm = 'Rebook'").groupBy(*keys).agg(*(F.sum(v).alias(c) for c, v in amounts.items()))
+    return finest.cube(*keys).agg(*(F.sum(c).alias(c) for c in amounts)).withColumn("margin_inr", F.col("savings_inr") - F.col("penalties_inr"))
+
+
 def kpi_trends(kpi: DataFrame, start: dt.date, limit: int = 56) -> DataFrame:
     """KPI rows from ``start`` on, the ``limit`` latest, with rebook percent."""
     rows = kpi.where(F.col("week_start") >= F.lit(start)).orderBy(F.col("week_start").desc()).limit(limit)

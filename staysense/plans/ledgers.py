@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysense.functions.columns import hashed_id, indian_grouping, monday_of
+from staysense.functions.columns import hashed_id, indian_grouping
 from staysense.operators import blocking as bk
 from staysense.operators import rebooking as rb
 from staysense.operators import reporting as rp
@@ -167,7 +167,7 @@ def executive_report(
 def weekly_rebooking_run(
     spark: SparkSession,
     data_dir: str,
-    week: dt.date | None = None,
+    week: dt.date = DEFAULT_WEEK,
     reference_date: dt.date | None = None,
     store_root: str | None = None,
 ) -> DataFrame:
@@ -176,19 +176,18 @@ def weekly_rebooking_run(
 
     Pairs the ledger already holds for the week are skipped; ids are stable
     per (booking, new supplier, week), so a rerun appends nothing twice.
-    The week defaults to the Monday of the reference date.
+    The reference date defaults to the week's first day.
     """
     store = open_store(spark, data_dir, store_root, "weekly_rebooking_run")
     cat = Catalog(spark, data_dir)
-    refs = rb.reference_dates(spark, cat["confirmed_bookings"], reference_date)
+    refs = rb.reference_dates(spark, cat["confirmed_bookings"], reference_date or week)
     d = rb.evaluate_rebookings(
         cat["confirmed_bookings"], cat["rate_snapshots"], cat["room_mapping"], cat["supplier_reliability"], refs
     )
-    eval_week = F.lit(week).cast("date") if week is not None else monday_of("ref_date")
     # One row per pair: the highest saving wins, then the lower new cost.
     payload = F.struct(*[c for c in d.columns if c not in ("booking_id", "new_supplier")])
     ranked = F.struct((-F.col("savings_inr")).alias("_s"), F.col("new_cost_inr").alias("_c"), payload.alias("r"))
-    best = d.withColumn("eval_week", eval_week).groupBy("booking_id", "new_supplier", "eval_week").agg(
+    best = d.withColumn("eval_week", F.lit(week).cast("date")).groupBy("booking_id", "new_supplier", "eval_week").agg(
         F.min(ranked).alias("b")
     )
     rows = best.select("booking_id", "new_supplier", "eval_week", "b.r.*").select(

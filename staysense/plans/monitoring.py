@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from staysense.config import BLOCKING
 from staysense.operators import blocking as bk
-from staysense.operators import integrity, outcomes
+from staysense.operators import alerts, integrity, outcomes, summaries
+from staysense.operators import rebooking as rb
+from staysense.operators import reporting as rp
 from staysense.plans.blocking import candidates_frame
 from staysense.plans.inputs import Inputs
 from staysense.plans.rebooking import ledger_weeks
 from staysense.session import new_run_dir
+from staysense.sources.buckets import BucketTable
 from staysense.sources.catalog import Catalog
+from staysense.sources.ledger import LedgerStore
 from staysense.sources.schemas import ALL_TABLES
 
 MIN_SCORES = (0.5, 0.55, 0.6, 0.65, 0.7, 0.75, 0.8, 0.85, 0.9)
@@ -52,6 +56,64 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.supplier_scorecard(c["supplier_reliability"], c["rate_snapshots"])
 
 
+def scrape_outages(spark: SparkSession, data_dir: str, silence_hours: int = 6) -> DataFrame:
+    """Bursts of rate scrapes per supplier and the silence before each, to find missed refreshes."""
+    return alerts.scrape_outages(Catalog(spark, data_dir)["rate_snapshots"], silence_hours)
+
+
+def request_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a hotel's booking requests rise well above its past calendar week."""
+    return alerts.request_spikes(Catalog(spark, data_dir)["property_daily"])
+
+
+def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored weekly KPI rows that disagree with the ledgers, and those that should stand there."""
+    c = Catalog(spark, data_dir)
+    return rp.kpi_differences(c["weekly_kpi_summary"], c["demand_block_actions"], c["rebooking_evaluations"])
+
+
+def margin_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin recovered per city, new supplier and week, with every subtotal and the grand total."""
+    return rp.margin_subtotals(Catalog(spark, data_dir)["rebooking_evaluations"])
+
+
+def supplier_failure_plan(spark: SparkSession, data_dir: str, reference_date: dt.date | None = None, output_dir: str | None = None) -> DataFrame:
+    """What it would take to replace each supplier. Writes each upcoming stay with its replacement to ``output_dir``,
+    which must not exist yet and defaults to a fresh folder under the session's shared folder."""
+    c = Catalog(spark, data_dir)
+    out = output_dir or new_run_dir(spark, "replacements")
+    rb.replacement_quotes(c["confirmed_bookings"], c["rate_snapshots"], reference_date).write.parquet(out)
+    return rb.supplier_failure_plan(spark.read.parquet(out))
+
+
+def apply_rebookings(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Bring the table of current bookings up to date with all executed
+    rebookings. Only the parts with changed bookings are written anew."""
+    c = Catalog(spark, data_dir)
+    current = BucketTable(spark, f"{store_root or new_run_dir(spark, 'apply_rebookings')}/current_bookings", ["booking_id"])
+    current.replace(rb.bookings_after_moves(c["confirmed_bookings"], c["rebooking_evaluations"], c["rebooking_executions"]))
+    return current.read()
+
+
+def rate_figures_any_period(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Hotels, quotes and median rate per supplier for any periods, from stored daily summaries.
+
+    Days that the store lacks are summed up first; the others are not read
+    again. The default periods are the months from April 2024 to March 2026,
+    and all of them together.
+    """
+    store = LedgerStore(spark, store_root or new_run_dir(spark, "rate_figures"))
+    quotes = Catalog(spark, data_dir)["rate_snapshots"]
+    if store.exists("rate_summaries"):
+        quotes = quotes.join(store.read("rate_summaries").select("snapshot_date").distinct(), "snapshot_date", "left_anti")
+    store.append_new("rate_summaries", summaries.daily_rate_summaries(quotes), ["snapshot_date"])
+    starts = [dt.date(2024 + m // 12, m % 12 + 1, 1) for m in range(3, 28)]
+    months = [(a, b - dt.timedelta(days=1)) for a, b in zip(starts, starts[1:])]
+    return summaries.period_rate_figures(store.read("rate_summaries"), periods or [*months, (months[0][0], months[-1][1])])
+
+
 def hotel_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the hotel master with each hotel's city and inventory from its latest daily report.
 

@@ -28,7 +28,7 @@ s AS (
       + CASE WHEN k.supplier_id = bs.best_supplier_id THEN 0.15 ELSE 0.0 END AS sc
   FROM k LEFT JOIN supplier_reliability r USING (supplier_id) LEFT JOIN best bs USING (property_id)),
 per AS (
-  SELECT property_id, block_start_date, block_end_date, supplier_id, avg(sc) AS score,
+  SELECT property_id, block_start_date, block_end_date, supplier_id, avg(CAST(sc AS DECIMAL(38,12))) AS score,
     CAST(sum(CAST(net_rate_inr AS DECIMAL(38,8))) * 100000000 AS HUGEINT) AS rate_units, count(net_rate_inr) AS rate_n,
     CAST(sum(CAST(cancel_penalty_pct AS DECIMAL(38,8))) * 100000000 AS HUGEINT) AS pct_units,
     count(cancel_penalty_pct) AS pct_n, count(DISTINCT snapshot_date) AS dates,
