@@ -9,6 +9,8 @@ file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,6 +146,39 @@ def telling_terms(weights: DataFrame, min_similarity: float) -> list[str]:
     return [r.term for r in weights.withColumn("length", length).where(F.col("length") >= min_similarity).select("term").distinct().collect()]
 
 
+def may_match(weights: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A test that every array of terms similar enough to a template passes.
+
+    A cosine cannot exceed the length of the template's weights on the shared
+    terms. The first checks need one term, then each term's largest weight in
+    any template; the last one goes through the templates.
+    """
+    squares: dict[tuple, dict[str, float]] = {}
+    for r in weights.collect():
+        squares.setdefault((r.license, r.template), {})[r.term] = r.weight**2
+    largest: dict[str, float] = {}
+    for terms_of in squares.values():
+        largest |= {t: max(w, largest.get(t, 0.0)) for t, w in terms_of.items()}
+    if not largest:
+        return lambda terms: F.lit(False)
+
+    def as_map(values: dict[str, float]) -> Column:
+        return F.map_from_arrays(F.array(*map(F.lit, values)), F.array(*map(F.lit, values.values())))
+
+    def reaches(found: Column, values: Column) -> Column:
+        total = F.aggregate(found, F.lit(0.0), lambda sum, term: sum + F.coalesce(values[term], F.lit(0.0)))
+        return total >= min_similarity**2 * (1 - 1e-9)
+
+    telling, vocabulary = (F.array(*map(F.lit, t)) for t in (telling_terms(weights, min_similarity), largest))
+    any_template, templates = as_map(largest), F.array(*map(as_map, squares.values()))
+
+    def test(terms: Column) -> Column:
+        shared = F.array_intersect(terms, vocabulary)
+        return F.arrays_overlap(terms, telling) & reaches(shared, any_template) & F.exists(templates, lambda one: reaches(shared, one))
+
+    return test
+
+
 def notices(files: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
     """The most similar template of each file with a notice: (line, license, similarity).
 
@@ -177,8 +212,8 @@ def file_licenses(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.split(text, "\n")
     weights = template_weights(files.sparkSession, templates, files.select(F.explode(lines).alias("text")).select(terms(F.col("text")).alias("terms")))
-    telling = F.array(*(F.lit(t) for t in telling_terms(weights, min_similarity)))
-    found = F.filter(F.transform(F.concat(lines, passages(text, F.coalesce(F.col(path_col).cast("string"), F.lit("")))), terms), lambda t: F.arrays_overlap(t, telling))
+    similar_enough = may_match(weights, min_similarity)
+    found = F.filter(F.transform(F.concat(lines, passages(text, F.coalesce(F.col(path_col).cast("string"), F.lit("")))), terms), similar_enough)
     scanned = files.select(F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"), F.monotonically_increasing_id().alias("line"), found.alias("notices"))
     scanned = stage(scanned.withColumn("folder", F.regexp_replace("path", "[^/]*$", "")), "license-notices")
     own = scanned.drop("notices").join(notices(scanned, weights, min_similarity), "line", "left")

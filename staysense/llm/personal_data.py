@@ -70,14 +70,23 @@ def spelled(spans: str) -> Column:
     )
 
 
+def words(text: str) -> str:
+    """SQL for the words of a text, lower-cased with digits as 0. A colon, equals or number sign ends a word."""
+    return rf"""filter(split(lower(regexp_replace(regexp_replace({text}, '([:=#])', '$1 '), '[0-9]', '0')), r"\s+"), w -> w <> '')"""
+
+
 def before(text: str, at: str) -> str:
-    """SQL for the last two words before a position, lower-cased with digits as 0 and one space between; null if there are fewer."""
-    words = rf"""regexp_extract(lower(regexp_replace(substring({text}, greatest({at} - 79, 1), least({at}, 80)), '[0-9]', '0')), r"(?<!\S)(\S+\s+\S+)\s+$", 1)"""
-    return rf"""nullif(regexp_replace({words}, r"\s+", ' '), '')"""
+    """SQL for the contexts of a string at a position: keys of the last word before it and of the last two.
+
+    They are sought in the 400 characters before it; a word that begins
+    further ahead is no context.
+    """
+    seen = rf"""if({at} > 400, regexp_replace(substring({text}, {at} - 399, 400), r"^\S+", ''), substring({text}, 1, {at}))"""
+    return f"transform(array({words(seen)}), w -> filter(array(try_element_at(w, -1), try_element_at(w, -2) || ' ' || try_element_at(w, -1)), c -> c is not null))[0]"
 
 
 def scored_patterns(strings: DataFrame, uses: DataFrame) -> DataFrame:
-    """Patterns of high confidence: (context, kind).
+    """Patterns of high confidence: (context, kind, confidence).
 
     ``strings`` has one row per string behind a context: context, kind (null
     for strings of no fixed format), item. ``uses`` tells how often each
@@ -100,8 +109,8 @@ def scored_patterns(strings: DataFrame, uses: DataFrame) -> DataFrame:
         patterns = stage(patterns, "patterns")
         unseen = edges.where("kind is null").select("context", "item").join(patterns, "context").groupBy("item", "kind").agg(F.max("confidence").alias("belief"))
         belief = seeds.unionByName(unseen.join(seeds.select("item"), "item", "left_anti"))
-    best = F.max_by("kind", F.struct("confidence", "kind")).alias("kind")
-    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy("context").agg(best)
+    best = F.max(F.struct("confidence", "kind")).alias("best")
+    return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy("context").agg(best).select("context", "best.*")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,22 +129,24 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "other", F.expr(f"""case when text rlike r"{CANDIDATE_TEST}" then {spans('text', 'other', CANDIDATE)} else {none} end""")
     )
     found = found.withColumn("other", F.expr("filter(other, c -> not exists(base, b -> b.first < c.until and c.first < b.until))"))
-    context = "transform({0}, s -> struct(" + before("text", "s.first") + " as context, s.first, s.kind, s.until, s.hit))"
+    context = "transform({0}, s -> struct(transform(" + before("text", "s.first") + ", c -> xxhash64(c)) as contexts, s.first, s.kind, s.until, s.hit))"
     found = stage(
         found.select("doc_id", "line", "base", F.expr(context.format("base")).alias("seeds"), F.expr(context.format("other")).alias("other")), "personal-data"
     )
-    strings = found.select(F.explode(F.concat("seeds", "other")).alias("s")).where("s.context is not null")
-    strings = stage(strings.select("s.context", F.expr("nullif(s.kind, 'other')").alias("kind"), F.col("s.hit").alias("item")), "pattern-strings")
+    strings = found.select(F.explode(F.concat("seeds", "other")).alias("s"))
+    strings = stage(strings.select(F.explode("s.contexts").alias("context"), F.expr("nullif(s.kind, 'other')").alias("kind"), F.col("s.hit").alias("item")), "pattern-strings")
     # Only contexts before enough different strings can become patterns.
     seeded = strings.groupBy("context").agg(F.count_distinct("item").alias("items"))
     seeded = stage(seeded.where(F.col("items") >= MIN_SEEDS).select("context"), "contexts")
 
-    # How often each of these contexts occurs, whatever follows it.
-    words = F.split(F.lower(F.regexp_replace("text", "[0-9]", "0")), r"\s+")
-    pairs = F.expr("transform(sequence(2, greatest(size(words), 2)), i -> concat(try_element_at(words, i - 1), ' ', try_element_at(words, i)))")
-    uses = rows.select(words.alias("words")).select(F.explode(pairs).alias("context")).join(seeded, "context", "left_semi").groupBy("context").agg(F.count("*").alias("uses"))
+    # How often each of these contexts occurs, whatever follows it. They are counted before the join, by key.
+    both = "concat(transform(w, x -> xxhash64(x)), transform(slice(w, 2, size(w)), (x, i) -> xxhash64(w[i] || ' ' || x)))"
+    keys = rows.select(F.expr(words("text")).alias("w")).where("size(w) > 0").select(F.explode(F.expr(both)).alias("context"))
+    uses = keys.groupBy("context").agg(F.count("*").alias("uses")).join(seeded, "context", "left_semi")
     patterns = scored_patterns(strings, stage(uses, "contexts"))
 
-    unseen = found.select("line", F.explode("other").alias("s")).select("line", "s.context", "s.first", "s.until", "s.hit")
-    added = unseen.join(stage(patterns, "patterns"), "context").groupBy("line").agg(F.collect_list(F.struct("first", "kind", "until", "hit")).alias("added"))
+    unseen = found.select("line", F.explode("other").alias("s")).select("line", F.explode("s.contexts").alias("context"), "s.first", "s.until", "s.hit")
+    # Both contexts of a string may be patterns; the surer one gives its kind.
+    behind = unseen.join(stage(patterns, "patterns"), "context").groupBy("line", "first", "until", "hit").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+    added = behind.groupBy("line").agg(F.collect_list(F.struct("first", "kind", "until", "hit")).alias("added"))
     return found.join(added, "line", "left").select("doc_id", "base", F.coalesce("added", F.expr(none)).alias("added"))

@@ -76,6 +76,17 @@ def test_contexts_are_judged_by_their_uses_in_all_texts(spark):
     assert not any(r.added for r in personal_data.personal_data(docs).collect())
 
 
+@pytest.mark.parametrize("gap", [": ", ":", " : "])
+def test_a_label_is_a_context_whatever_stands_before_it(spark, gap):
+    """The names before a label vary; the label alone introduces the numbers. Plain numbers in prose stay."""
+    names = ["Jane Roe", "Al Low", "Kim Poe", "Ann Doe", "Bo Moe", "Cy Coe", "Di Joe", "Ed Zoe"]
+    texts = [f"{name} /\nPhone{gap}+1 (212) 555-01{i:02}" for i, name in enumerate(names)] + [f"Max Foe\nPhone{gap}212 555 0199", "it weighs 212 555 0199 grams in all"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    added = {r.doc_id: [(s.kind, s.hit) for s in r.added] for r in personal_data.personal_data(docs).collect()}
+    assert added.pop(8) == [("phone", "212 555 0199")]
+    assert not any(added.values())
+
+
 def test_licences_by_notice_and_by_folder(spark):
     files = {
         "a/LICENSE": "MIT License\n\nReleased under the MIT License.",
