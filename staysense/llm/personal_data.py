@@ -82,7 +82,7 @@ def before(text: str, at: str) -> str:
     further ahead is no context.
     """
     seen = rf"""if({at} > 400, regexp_replace(substring({text}, {at} - 399, 400), r"^\S+", ''), substring({text}, 1, {at}))"""
-    return f"transform(array({words(seen)}), w -> filter(array(try_element_at(w, -1), try_element_at(w, -2) || ' ' || try_element_at(w, -1)), c -> c is not null))[0]"
+    return f"transform(array({words(seen)}), w -> concat(transform(slice(reverse(w), 1, 1), x -> xxhash64(x)), if(size(w) > 1, array(xxhash64(try_element_at(w, -2), try_element_at(w, -1))), cast(array() as array<bigint>))))[0]"
 
 
 def scored_patterns(strings: DataFrame, uses: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "other", F.expr(f"""case when text rlike r"{CANDIDATE_TEST}" then {spans('text', 'other', CANDIDATE)} else {none} end""")
     )
     found = found.withColumn("other", F.expr("filter(other, c -> not exists(base, b -> b.first < c.until and c.first < b.until))"))
-    context = "transform({0}, s -> struct(transform(" + before("text", "s.first") + ", c -> xxhash64(c)) as contexts, s.first, s.kind, s.until, s.hit))"
+    context = "transform({0}, s -> struct(" + before("text", "s.first") + " as contexts, s.first, s.kind, s.until, s.hit))"
     found = stage(
         found.select("doc_id", "line", "base", F.expr(context.format("base")).alias("seeds"), F.expr(context.format("other")).alias("other")), "personal-data"
     )
@@ -140,8 +140,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     seeded = stage(seeded.where(F.col("items") >= MIN_SEEDS).select("context"), "contexts")
 
     # How often each of these contexts occurs, whatever follows it. They are counted before the join, by key.
-    both = "concat(transform(w, x -> xxhash64(x)), transform(slice(w, 2, size(w)), (x, i) -> xxhash64(w[i] || ' ' || x)))"
-    keys = rows.select(F.expr(words("text")).alias("w")).where("size(w) > 0").select(F.explode(F.expr(both)).alias("context"))
+    pairs = "zip_with(slice(w, 1, size(w) - 1), slice(w, 2, size(w) - 1), (a, b) -> xxhash64(a, b))"
+    keys = rows.select(F.expr(words("text")).alias("w")).where("size(w) > 0").select(F.explode(F.expr(f"concat(transform(w, x -> xxhash64(x)), {pairs})")).alias("context"))
     uses = keys.groupBy("context").agg(F.count("*").alias("uses")).join(seeded, "context", "left_semi")
     patterns = scored_patterns(strings, stage(uses, "contexts"))
 
