@@ -18,10 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from staysense.llm.common import map_batches, stage
 
-MODEL_WORDS = 50_000
+MODEL_WORDS = 200_000
+"""Words a task holds, to bound its memory. Results do not depend on it: the other learnt words are joined."""
 MODEL_GRAMS = 100_000
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
@@ -40,6 +42,11 @@ def tokens_of(text: str) -> list[str]:
     return text.lower().replace(".", " ").replace(",", " ").split()
 
 
+def word_keys(words: list[str]) -> np.ndarray:
+    """64-bit hashes under which words outside the tasks' model are joined."""
+    return np.fromiter((xxh3_64_intdigest(word.encode()) for word in words), np.uint64, len(words)).view(np.int64)
+
+
 def grams_of(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit keys of the words' n-grams, word after word, and how many each word has.
 
@@ -70,7 +77,7 @@ def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Model:
     """Log frequency per language of the most frequent words and n-grams.
 
-    ``rest`` has the other learnt words: item, and gains, by which their log
+    ``rest`` has the other learnt words: their key, and gains, by which their log
     frequencies, and a last 1 for being recognised, differ from what their
     n-grams give. It is None without any.
     """
@@ -216,11 +223,82 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
             items = batch.column(0).to_pylist()
             counts = np.array(batch.column(1).to_pylist(), np.float64).reshape(len(items), len(languages))
             learnt = np.column_stack([log_frequencies(counts, word_sizes, distinct), np.ones(len(items))])
-            yield {"item": items, "gains": list(learnt - shared.value.by_grams(items))}
+            yield {"key": pa.array(word_keys(items)), "gains": list(learnt - shared.value.by_grams(items))}
 
     by_language = F.array(*(F.sum(F.when(F.col("language") == x, F.col("n")).otherwise(0)) for x in languages))
     rest = words.join(chosen.select("item").distinct(), "item", "left_anti").groupBy("item").agg(by_language.alias("counts"))
-    return replace(model, rest=stage(map_batches(rest, gains, "item string, gains array<double>"), "language-words"))
+    return replace(model, rest=stage(map_batches(rest, gains, "key bigint, gains array<double>"), "language-words"))
+
+
+def text_scores(rows: DataFrame, model: Model, text_col: str, keep: tuple[str | Column, ...], enough: float | None = None) -> DataFrame:
+    """What the tasks' part of the model says of each text: (row, line, scores).
+
+    ``scores`` has the summed log frequencies and recognised words (``logs``),
+    the number of words ``n``, and in ``others`` the key and count of every
+    word the tasks do not hold. It is null for texts without a letter. Texts
+    of which a share ``enough`` is recognised already list no others.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model, rest=None))
+    joins = model.rest is not None
+    other = pa.struct([("key", pa.int64()), ("times", pa.int64())])
+    kind = pa.struct([("logs", pa.list_(pa.float64())), ("n", pa.float64()), ("others", pa.list_(other))])
+
+    @F.arrow_udf("struct<logs: array<double>, n: double, others: array<struct<key: bigint, times: bigint>>>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = shared.value
+        for batch in batches:
+            yield pa.chunked_array([scored(model, batch.slice(i, SLICE).to_pylist()) for i in range(0, len(batch), SLICE)], type=kind).combine_chunks()
+
+    def scored(model: Model, texts: list[str | None]) -> pa.Array:
+        tokens = [tokens_of(text or "") for text in texts]
+        distinct = list(set().union(*tokens))
+        index = dict(zip(distinct, count()))
+        at = np.fromiter((model.words.get(token, -1) for token in distinct), np.int64, len(distinct))
+        scores = np.ones((len(distinct), len(model.languages) + 2))
+        scores[at >= 0, :-2] = model.word_logs[at[at >= 0]]
+        new = np.flatnonzero(at < 0)
+        scores[new] = model.score([distinct[i] for i in new])
+        out = []
+        for text, own in zip(texts, tokens):
+            if not model.languages or not any(map(str.isalpha, text or "")):
+                out.append(None)
+                continue
+            ids, times = np.unique(np.fromiter(map(index.__getitem__, own), np.int64, len(own)), return_counts=True)
+            *logs, n = times @ scores[ids]
+            others: Counter = Counter()
+            if joins and (enough is None or logs[-1] < enough * n):
+                for i in np.flatnonzero(at[ids] < 0):
+                    for word in WORD.findall(distinct[ids[i]]):
+                        if word not in model.words:
+                            others[word] += int(times[i])
+            keys = word_keys(list(others)).tolist()
+            out.append({"logs": logs, "n": n, "others": [{"key": k, "times": t} for k, t in zip(keys, others.values())]})
+        return pa.array(out, type=kind)
+
+    return rows.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("line"), run(F.col(text_col).cast("string")).alias("scores"))
+
+
+def other_gains(found: DataFrame, model: Model) -> DataFrame:
+    """What the joined words add to the ``logs`` of each line that has some: (line, gains)."""
+    others = found.select("line", F.explode("scores.others").alias("other")).select("line", "other.*")
+    sums = (F.sum(F.col("gains")[i] * F.col("times")) for i in range(len(model.languages) + 1))
+    return others.join(model.rest, "key").groupBy("line").agg(F.array(*sums).alias("gains"))
+
+
+def recognised_rows(rows: DataFrame, model: Model, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of whose words at least a share ``least`` is recognised, as ``with_language`` counts them.
+
+    Joined words can only add to that share. So most rows pass by what the
+    tasks hold, and only the doubtful ones are shuffled.
+    """
+    found = text_scores(rows, model, text_col, ("*",), least)
+    known, needed = F.element_at("scores.logs", -1), least * F.greatest("scores.n", F.lit(1.0))
+    if model.rest is None:
+        return found.where(known >= needed).select("row.*")
+    found = stage(found, "language-scores")
+    gains = other_gains(found.where(known < needed), model)
+    doubtful = found.where(known < needed).join(gains, "line").where(known + F.element_at("gains", -1) >= needed)
+    return found.where(known >= needed).select("row.*").union(doubtful.select("row.*"))
 
 
 def with_language(rows: DataFrame, model: Model, text_col: str = "text", keep: tuple[str | Column, ...] = ("*",)) -> DataFrame:
@@ -234,39 +312,13 @@ def with_language(rows: DataFrame, model: Model, text_col: str = "text", keep: t
     everything if the model has seen no labelled row. Ties go to the
     first language in alphabetical order.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(replace(model, rest=None))
-    joins = model.rest is not None
-
-    @F.arrow_udf("struct<logs: array<double>, n: double, others: array<string>>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared.value
-        frequent = model.score(list(model.words))
-        for batch in batches:
-            out = []
-            for start in range(0, len(batch), SLICE):
-                texts = [text or "" for text in batch.slice(start, SLICE).to_pylist()]
-                tokens = [tokens_of(text) for text in texts]
-                new = list(set().union(*tokens) - model.words.keys())
-                index = model.words | dict(zip(new, count(len(frequent))))
-                scores = np.concatenate([frequent, model.score(new)])
-                others = {token: [word for word in WORD.findall(token) if word not in model.words] for token in new} if joins else {}
-                for text, own in zip(texts, tokens):
-                    if not model.languages or not any(map(str.isalpha, text)):
-                        out.append(None)
-                        continue
-                    *logs, n = scores[np.fromiter(map(index.__getitem__, own), np.int64, len(own))].sum(axis=0)
-                    out.append({"logs": logs, "n": n, "others": [word for token in own if token in others for word in others[token]]})
-            yield pa.array(out, type=pa.struct([("logs", pa.list_(pa.float64())), ("n", pa.float64()), ("others", pa.list_(pa.string()))]))
-
-    found = rows.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("line"), run(F.col(text_col).cast("string")).alias("found"))
-    logs = F.col("found.logs")
-    if joins:
+    found = text_scores(rows, model, text_col, keep)
+    logs = F.col("scores.logs")
+    if model.rest is not None:
         found = stage(found, "language-scores")
-        learnt = found.select("line", F.explode("found.others").alias("item")).join(model.rest, "item")
-        learnt = learnt.groupBy("line").agg(F.array(*(F.sum(F.col("gains")[i]) for i in range(len(model.languages) + 1))).alias("gains"))
-        found = found.join(learnt, "line", "left")
+        found = found.select("row", "line", F.struct("scores.logs", "scores.n").alias("scores")).join(other_gains(found, model), "line", "left")
         logs = F.when(F.col("gains").isNull(), logs).otherwise(F.zip_with(logs, "gains", lambda a, b: a + b))
-    means = found.select("row", F.transform(logs, lambda x: x / F.greatest("found.n", F.lit(1.0))).alias("means"))
+    means = found.select("row", F.transform(logs, lambda x: x / F.greatest("scores.n", F.lit(1.0))).alias("means"))
     means = means.select("row", F.slice("means", 1, len(model.languages)).alias("means"), F.get("means", F.lit(len(model.languages))).alias("recognised"))
     means = means.withColumn("best", F.array_max("means"))
     names = F.array(*map(F.lit, model.languages or [UNKNOWN]))

@@ -80,6 +80,64 @@ def test_texts_stay_by_what_is_recognised(spark):
         assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == want
 
 
+def plain_language(training, text):
+    """The language of a text and its posterior, from counts held in plain dictionaries."""
+    words, grams = {}, {}
+    for own, lang in training:
+        for word in re.findall(r"[^\W\d_]+", own.lower()):
+            words.setdefault(lang, Counter())[word] += 1
+            for n in range(1, 6):
+                framed = f"<{word}>" if n > 1 else word
+                grams.setdefault(lang, Counter()).update((n, framed[i : i + n]) for i in range(len(framed) - n + 1))
+
+    def logs(counts, item):
+        distinct = len(set().union(*counts.values()))
+        return np.array([math.log((counts[x][item] + 0.5) / (counts[x].total() + 0.5 * (distinct + 1))) for x in sorted(counts)])
+
+    def word_logs(word):
+        if any(word in own for own in words.values()):
+            return logs(words, word)
+        for n in range(5, 0, -1):
+            framed = f"<{word}>" if n > 1 else word
+            known = [g for i in range(len(framed) - n + 1) if any((g := (n, framed[i : i + n])) in own for own in grams.values())]
+            if known:
+                return np.mean([logs(grams, g) for g in known], axis=0)
+        return np.zeros(len(words))
+
+    means = np.mean([word_logs(word) for word in re.findall(r"[^\W\d_]+", text.lower())], axis=0)
+    return sorted(words)[means.argmax()], 1 / np.exp(means - means.max()).sum()
+
+
+@pytest.mark.parametrize("held", [5, 200_000])
+def test_languages_equal_a_plain_version(spark, monkeypatch, held):
+    """Also where most words are joined, rows repeat and words stand beside digits and marks."""
+    monkeypatch.setattr(language_id, "MODEL_WORDS", held)
+    rng = random.Random(11)
+    training = [(invented(rng, lang, 12), lang) for lang in list(SYLLABLES) * 4]
+    training += [("Kalo-schuber 7dorf_nho, KALO", "aa")] * 3
+    asked = [training[0][0]] * 2 + ["kalo kalo-schuber dorfschu x", "lhaque.ção mi9ta"] + [invented(rng, lang, 9) for lang in SYLLABLES]
+    model = language_id.train(spark.createDataFrame(training, "text string, lang string"))
+    assert (model.rest is None) == (held > 5)
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string")
+    found = {r.row.doc_id: r for r in language_id.with_language(rows, model).collect()}
+    for i, text in enumerate(asked):
+        language, score = plain_language(training, text)
+        assert found[i].lang_pred == language and found[i].score == pytest.approx(score)
+
+
+def test_recognised_rows_do_not_depend_on_the_words_held(spark, texts, monkeypatch):
+    strange = [(2000 + i, "xqzv wjpf " + "vvkq " * i + "kalo", None, "x") for i in range(5)]
+    rows = texts.union(spark.createDataFrame(strange * 2, texts.schema))
+    for held in (12, 200_000):
+        monkeypatch.setattr(language_id, "MODEL_WORDS", held)
+        model = language_id.train(texts)
+        for least in (0.3, 0.5, 1.0):
+            want = language_id.with_language(rows, model).where(F.col("recognised") >= least).select("row.*")
+            got = language_id.recognised_rows(rows, model, least)
+            assert sorted(r.doc_id for r in got.collect()) == sorted(r.doc_id for r in want.collect())
+    assert language_id.recognised_rows(texts.limit(0), model, 0.5).count() == 0
+
+
 def test_without_labels_everything_is_undetermined(texts):
     model = language_id.train(texts.limit(0))
     assert {r.lang_pred for r in language_id.with_language(texts, model).collect()} == {"und"}
