@@ -20,8 +20,7 @@ MIN_RECOGNISED = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Rows whose words are mostly recognised. Null texts and texts without a letter go."""
-    model = language_id.train(docs)
-    return language_id.with_language(docs, model).where(F.col("recognised") >= MIN_RECOGNISED).select("row.*")
+    return language_id.recognised_rows(docs, language_id.train(docs), MIN_RECOGNISED)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
