@@ -4,12 +4,10 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one task,
 which breaks on a column of billions of values. ``exact_quantiles`` instead:
 
 1. takes ``percentile_approx`` brackets around each wanted rank (rank error at
-   most n / accuracy),
-2. counts the values below each bracket (checking the bracket really holds the
-   ranks; only a group of under accuracy / 4 values can miss, as there the
-   next rank may lie further off than the margin, and its whole range is used),
-3. counts the distinct values inside the bracket and walks their running
-   counts to the exact ranks, interpolating linearly at position q x (n - 1).
+   most n / accuracy; a group of up to ``accuracy`` values is its own bracket),
+2. counts, in one more pass, the values below each bracket and every distinct
+   value inside it, and walks the running counts to the exact ranks,
+   interpolating linearly at position q x (n - 1).
 
 Every step is a grouped aggregate or a window over a bracket holding about
 2 x 4 / accuracy of the group's values, so no task holds a whole column, and
@@ -20,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUP = "__qgroup"
@@ -56,85 +54,40 @@ def exact_quantiles(
         F.max("v").alias("vmax"),
         F.percentile_approx("v", lo_fracs + hi_fracs, accuracy).alias("approx"),
     )
-    k = len(probs)
-    per_prob = stats.select(
-        *keys,
-        "n",
-        "vmin",
-        "vmax",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("pi"),
-                        (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"),
-                        F.col("approx")[i].alias("lo"),
-                        F.col("approx")[k + i].alias("hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("b"),
-    ).select(*keys, "n", "vmin", "vmax", "b.*")
-    per_prob = per_prob.withColumn("r_lo", F.floor("pos").cast("long")).withColumn(
-        "r_hi", F.ceil("pos").cast("long")
-    )
-
+    few = F.col("n") <= accuracy
+    brackets = [
+        F.struct(
+            F.lit(i).alias("pi"),
+            (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"),
+            F.when(few, F.col("vmin")).otherwise(F.col("approx")[i]).alias("lo"),
+            F.when(few, F.col("vmax")).otherwise(F.col("approx")[len(probs) + i]).alias("hi"),
+        )
+        for i, p in enumerate(probs)
+    ]
+    per_prob = stats.select(*keys, "n", F.explode(F.array(*brackets)).alias("b")).select(*keys, "n", "b.*")
     # With no group columns there is exactly one group, so its few bracket
     # rows are broadcast; grouped brackets are left to the planner's size check.
-    def small(x: DataFrame) -> DataFrame:
-        return x if group_cols else F.broadcast(x)
-
-    # Check each bracket against true counts; fall back to the full range.
-    joined = base.join(small(per_prob.select(*keys, "pi", "lo", "hi")), keys)
-    counts = joined.groupBy(*keys, "pi").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below_lo"),
-        F.count_if(F.col("v") <= F.col("hi")).alias("upto_hi"),
-    )
-    checked = _checked(per_prob, counts, keys)
-
-    # Distinct values inside each bracket, with their running counts.
-    inside = (
-        base.join(small(checked.select(*keys, "pi", "lo", "hi")), keys)
-        .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy(*keys, "pi", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = Window.partitionBy(*keys, "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    inside = inside.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    located = inside.join(checked.select(*keys, "pi", "below_lo", "r_lo", "r_hi", "pos"), [*keys, "pi"])
-    start = F.col("below_lo") + F.col("before")
-    end = start + F.col("c")
-    picked = located.groupBy(*keys, "pi").agg(
-        F.max(F.when((start <= F.col("r_lo")) & (F.col("r_lo") < end), F.col("v"))).alias("v_lo"),
-        F.max(F.when((start <= F.col("r_hi")) & (F.col("r_hi") < end), F.col("v"))).alias("v_hi"),
-        F.first("pos").alias("pos"),
-        F.first("r_lo").alias("r_lo"),
-    )
-    value = F.col("v_lo") + (F.col("pos") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo"))
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("pi") == i, value)).alias(nm) for i, nm in enumerate(names)]
+    joined = base.join(per_prob if group_cols else F.broadcast(per_prob), keys)
+
+    # All values below a bracket share one row, whose value is null and sorts first.
+    counted = (
+        joined.where(F.col("v") <= F.col("hi"))
+        .groupBy(*keys, "pi", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("v"))
+        .agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"), F.first("pos").alias("pos"))
     )
-    out = stats.select(*keys, "n").join(wide, keys, "left")
-    if not group_cols:
-        out = out.drop(_GROUP)
-    return out
-
-
-def _checked(per_prob: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    j = per_prob.join(counts, [*keys, "pi"])
-    ok = (F.col("below_lo") <= F.col("r_lo")) & (F.col("upto_hi") >= F.col("r_hi") + 1)
-    return j.select(
-        *keys,
-        "pi",
-        "n",
-        "pos",
-        "r_lo",
-        "r_hi",
-        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
-        F.when(ok, F.col("below_lo")).otherwise(F.lit(0)).cast("long").alias("below_lo"),
+    w = Window.partitionBy(*keys, "pi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = counted.withColumn("end", F.sum("c").over(w))
+
+    def value_at(rank: Column) -> Column:
+        found = F.max(F.when((F.col("end") - F.col("c") <= rank) & (rank < F.col("end")), F.col("v")))
+        return F.coalesce(found, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+
+    picked = located.groupBy(*keys, "pi", "n", "pos").agg(
+        value_at(F.floor("pos")).alias("v_lo"), value_at(F.ceil("pos")).alias("v_hi")
     )
+    value = F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))
+    out = picked.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("pi") == i, value)).alias(nm) for i, nm in enumerate(names)])
+    return out if group_cols else out.drop(_GROUP)
 
 
 def approx_quantiles(
