@@ -225,13 +225,8 @@ def block_outcomes_run(
     """Decide the week's blocks, execute them and append the successful ones
     to the block ledger (materialized first, idempotent on rerun)."""
     store = open_store(spark, data_dir, store_root, "block_outcomes")
-    i = Inputs(spark, data_dir)
-    d = block_jobs.decisions_frame(spark, i, week, forecasts)
-    best = bk.best_supplier(i["room_mapping"], i["supplier_reliability"])
-    opts = bk.supplier_option(d, i["rate_snapshots"], i["supplier_reliability"], best)
-    outcomes = store.stage(
-        bk.block_outcomes(d, opts, store.read("demand_block_actions")), "block_outcomes"
-    )
+    found = block_jobs.outcomes_frame(spark, Inputs(spark, data_dir), week, store.read("demand_block_actions"), forecasts)
+    outcomes = store.stage(found, "block_outcomes")
     store.append_new("demand_block_actions", bk.ledger_rows(outcomes), BLOCK_KEY)
     return outcomes
 
