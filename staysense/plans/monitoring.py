@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from staysense.config import BLOCKING
 from staysense.operators import blocking as bk
-from staysense.operators import alerts, integrity, outcomes, summaries
+from staysense.operators import alerts, drift, integrity, outcomes, summaries
 from staysense.operators import rebooking as rb
 from staysense.operators import reporting as rp
+from staysense.plans import features
 from staysense.plans.blocking import candidates_frame
 from staysense.plans.inputs import Inputs
 from staysense.plans.rebooking import ledger_weeks
@@ -77,6 +78,27 @@ def margin_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.margin_subtotals(Catalog(spark, data_dir)["rebooking_evaluations"])
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the latest four weeks of each model's inputs have moved from
+    earlier data, to tell whether saved models still fit.
+
+    The feature rows are written once under the session's shared folder, since
+    the cut points and the bins are taken from them in turn.
+    """
+    series = ["property_id", "supplier_id", "standard_room_type", "meal_plan"]
+    found = []
+    for model, job, keys in (
+        ("demand", features.demand_features, ["city"]),
+        ("sellout", features.sellout_features, ["property_id"]),
+        ("price", features.price_features, series),
+    ):
+        out = new_run_dir(spark, f"{model}_inputs")
+        job(spark, data_dir).drop(*keys).write.parquet(out)
+        rows = spark.read.parquet(out)
+        found.append(drift.input_drift(rows, [c for c in rows.columns if c != "date"]).select(F.lit(model).alias("model"), "*"))
+    return found[0].union(found[1]).union(found[2])
+
+
 def supplier_failure_plan(spark: SparkSession, data_dir: str, reference_date: dt.date | None = None, output_dir: str | None = None) -> DataFrame:
     """What it would take to replace each supplier. Writes each upcoming stay with its replacement to ``output_dir``,
     which must not exist yet and defaults to a fresh folder under the session's shared folder."""
