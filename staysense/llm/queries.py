@@ -22,7 +22,7 @@ from staysense.llm import (
     token_packing,
     vector_codes,
 )
-from staysense.llm.common import documents, in_fold
+from staysense.llm.common import documents, in_fold, stage
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("row.doc_id", "source", "weight", "pass", "block_order", "place")
 
 
+def source_token_shares(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every source before and after mixing, beside the weight it was meant to get."""
+    docs = documents(spark, data_dir)
+    sizes = stage(token_packing.token_counts(docs, tokenizer or byte_vocabulary()).select("row.doc_id", "row.source", "tokens"), "token-counts")
+    return source_mixing.source_shares(sizes, *source_mixing.mixing_plan(docs))
+
+
 def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the sources of each language differ, and the words each one over-uses."""
     return source_divergence.source_divergence(documents(spark, data_dir))

@@ -134,3 +134,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     plan, blocks = mixing_plan(docs, id_col, text_col, source_col, **settings)
     return mix_by_plan(docs, plan, blocks, id_col, source_col).select("row.*")
+
+
+def source_shares(sizes: DataFrame, plan: DataFrame, blocks: int) -> DataFrame:
+    """What mixing by ``plan`` does to each source's share of the tokens.
+
+    ``sizes`` has doc_id, source and tokens of every document that was
+    planned for. Returns source, tokens_before, share_before, weight,
+    tokens_after and share_after; shares are 0 where there are no tokens.
+    """
+    before = sizes.groupBy(F.col("source").cast("string").alias("source")).agg(F.sum("tokens").alias("tokens_before"))
+    mixed = mix_by_plan(sizes, plan, blocks).groupBy(F.col("source").alias("of")).agg(F.sum("row.tokens").alias("tokens_after"), F.first("weight").alias("weight"))
+    both = before.join(mixed, F.col("source").eqNullSafe(F.col("of")), "left").withColumn("tokens_after", F.coalesce("tokens_after", F.lit(0)))
+    totals = attach_scalars(both, both.agg(F.sum("tokens_before").alias("all_before"), F.sum("tokens_after").alias("all_after")))
+    shares = {f"share_{at}": F.when(F.col(f"all_{at}") > 0, F.col(f"tokens_{at}") / F.col(f"all_{at}")).otherwise(0.0) for at in ("before", "after")}
+    return totals.withColumns(shares).select("source", "tokens_before", "share_before", "weight", "tokens_after", "share_after")

@@ -142,6 +142,25 @@ def pieces(
     return map_batches(docs.select(F.col(id_col).cast("bigint"), F.coalesce(F.col(text_col).cast("string"), F.lit(""))), run, schema)
 
 
+def token_counts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """Every row as ``row`` with the number of its text's tokens, ``tokens``.
+
+    No token is added, and special tokens spelled out in a text are ordinary
+    text. A null text has none.
+    """
+    docs.sparkSession.sparkContext.addFile(tokenizer)
+    name = tokenizer.rsplit("/", 1)[-1]
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache = WordCache(load_encoding(SparkFiles.get(name)), special=False)
+        for batch in batches:
+            parts = (batch.slice(start, 1000).to_pylist() for start in range(0, len(batch), 1000))
+            yield pa.array([len(ids) for texts in parts for ids in cache.encode(texts)], pa.int64())
+
+    return docs.select(F.struct("*").alias("row"), count(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("tokens"))
+
+
 def complement(free: np.ndarray, gap: int) -> tuple[int, ...] | None:
     """One, two or three available lengths that add up to ``gap`` exactly, the longest first."""
     if free[gap]:

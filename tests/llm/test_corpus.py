@@ -180,6 +180,24 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def test_token_shares_follow_the_mix(spark, sources, tokenizer):
+    plain = Tokenizer.from_file(tokenizer)
+    plain.encode_special_tokens = True
+    extra = spark.createDataFrame([(3000, "see <|endoftext|> here", "low", "x", 1), (3001, None, "blank", "x", 1)], sources.schema)
+    docs = sources.union(extra)
+    sizes = token_packing.token_counts(docs, tokenizer).select("row.doc_id", "row.source", "tokens")
+    got = {r.source: r for r in source_mixing.source_shares(sizes, *source_mixing.mixing_plan(docs)).collect()}
+    before, after = Counter(), Counter()
+    for counts, rows in ((before, docs), (after, source_mixing.mix_sources(docs))):
+        for r in rows.collect():
+            counts[r.source] += len(plain.encode(r.text or "", add_special_tokens=False).ids)
+    assert {s: (r.tokens_before, r.tokens_after) for s, r in got.items()} == {s: (n, after[s]) for s, n in before.items()}
+    for r in got.values():
+        assert r.share_before == pytest.approx(before[r.source] / before.total()) and r.share_after == pytest.approx(after[r.source] / after.total())
+    assert sum(r.weight for r in got.values()) == pytest.approx(1)
+    assert source_mixing.source_shares(sizes.limit(0), *source_mixing.mixing_plan(docs.limit(0))).count() == 0
+
+
 @pytest.mark.parametrize("special", [True, False])
 def test_cached_ids_equal_the_tokenizers(tokenizer, special):
     rng = random.Random(12)
