@@ -24,7 +24,9 @@ from staysense.llm.common import map_batches, stage
 
 MODEL_WORDS = 200_000
 """Words a task holds, to bound its memory. Results do not depend on it: the other learnt words are joined."""
-MODEL_GRAMS = 100_000
+LEAST_GRAM_SHARE = 2e-6
+"""N-grams rarer than this in every language say little about a word. Being a share, it keeps the common
+n-grams of every language at any corpus size, and bounds their number by that of the languages."""
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 FLUSH = 100_000
@@ -120,17 +122,26 @@ class Model:
         return sums(logs, np.fromiter(map(len, words), np.int64, len(words)))
 
 
+def largest_shares(counts: DataFrame) -> DataFrame:
+    """Each item's share of the language in which it is largest, so that a small language counts like a large one."""
+    sizes = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("size")))
+    return counts.join(sizes, "language").groupBy("item").agg(F.max(F.col("n") / F.col("size")).alias("share"))
+
+
+def frequent_enough(counts: DataFrame, least: float) -> tuple[DataFrame, int]:
+    """Rows (language, item, n) of the items with a share of at least ``least`` in some language, and how many items there are in all."""
+    shares = largest_shares(counts)
+    return counts.join(shares.where(F.col("share") >= least).select("item"), "item").select("language", "item", "n"), shares.count()
+
+
 def most_frequent(counts: DataFrame, limit: int) -> tuple[DataFrame, int]:
     """Rows (language, item, n) of at most ``limit`` items, and how many items there are.
 
-    Items go by their share of the language in which it is largest, so a small
-    language keeps its common words beside a large one. They are cut at a
-    share, found from a histogram with eight steps per doubling, so nothing
-    has to be sorted and only the chosen rows travel.
+    Items go by their ``largest_shares``. They are cut at a share, found from
+    a histogram with eight steps per doubling, so nothing has to be sorted and
+    only the chosen rows travel.
     """
-    sizes = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("size")))
-    shares = counts.join(sizes, "language").groupBy("item").agg(F.max(F.col("n") / F.col("size")).alias("share"))
-    shares = shares.select("item", F.floor(F.log2("share") * 8).alias("step"))
+    shares = largest_shares(counts).select("item", F.floor(F.log2("share") * 8).alias("step"))
     steps = sorted(shares.groupBy("step").count().collect(), reverse=True)
     seen, least = 0, None
     for step, items in steps:
@@ -158,8 +169,8 @@ def log_table(rows: pa.Table, sizes: np.ndarray, languages: list[str], distinct:
 def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
     """Count the words of all labelled ``rows`` and the n-grams of those words.
 
-    Tasks get up to ``MODEL_WORDS`` words and ``MODEL_GRAMS`` n-grams; the
-    other words stay in a table. Rows without a text or a language teach nothing.
+    Tasks get up to ``MODEL_WORDS`` words and every n-gram with a share of
+    ``LEAST_GRAM_SHARE``; the other words stay in a table. Rows without a text or a language teach nothing.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -206,7 +217,7 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
     totals = {table: dict(counts.groupBy("language").agg(F.sum("n")).collect()) for table, counts in (("words", words), ("grams", grams))}
     languages = sorted(totals["words"])
     word_sizes, gram_sizes = (np.array([totals[table].get(x, 0) for x in languages]) for table in ("words", "grams"))
-    chosen, distinct = most_frequent(grams, MODEL_GRAMS)
+    chosen, distinct = frequent_enough(grams, LEAST_GRAM_SHARE)
     index, gram_logs = log_table(chosen.toArrow(), gram_sizes, languages, distinct)
     keys = np.fromiter(index, np.int64, len(index))
     order = keys.argsort()

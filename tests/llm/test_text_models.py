@@ -251,3 +251,12 @@ def test_scores_without_training_rows(texts):
     got = markov_lm.score_documents(texts.where("doc_id < 5"), F.lit(True), iterations=1).collect()
     assert {(r.n_known, r.train_tokens, r.base_score) for r in got} == {(0, 0, 0.0)}
     assert markov_lm.score_documents(texts.limit(0), F.lit(False), iterations=1).count() == 0
+
+
+def test_common_grams_are_kept_however_many(spark):
+    """A small language keeps its n-grams beside a large one, and only those that are rare in every language go."""
+    large = spark.range(150_000).selectExpr("'aa' AS language", "id AS item", "if(id = 0, 1000000000L, 9000L) AS n")
+    small = spark.createDataFrame([("bb", -1, 3), ("bb", -2, 1), ("aa", -2, 5), ("aa", -3, 5)], "language string, item bigint, n bigint")
+    kept, distinct = language_id.frequent_enough(large.union(small), language_id.LEAST_GRAM_SHARE)
+    assert distinct == 150_003
+    assert kept.count() == 150_000 + 3 and {r.item for r in kept.where("item < 0").collect()} == {-1, -2}
