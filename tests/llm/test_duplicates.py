@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from staysense.llm import exact_copies, repeated_lines, simhash
 from staysense.llm.components import connected_components
@@ -117,8 +118,10 @@ def test_components_of_chains_stars_and_rings(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
-@pytest.mark.parametrize("bits", [1 << 20, 1 << 26])
-def test_shared_lines_stay_in_the_last_document(spark, bits):
+@pytest.mark.parametrize("sent_bits", [64, 1 << 26])
+def test_shared_lines_stay_in_the_last_document(spark, monkeypatch, sent_bits):
+    """Also when the filters are too small to tell any lines or documents apart."""
+    monkeypatch.setattr(repeated_lines, "MARKED_BITS", sent_bits)
     rng = random.Random(9)
     lines = [" ".join(rng.choices(WORDS, k=n)) for n in (3, 4, 5, 6, 1, 2)] + ["é" * 19, "é" * 20, "", "  ", "short"]
     texts = {i: "\n".join(rng.choice(("", " ", "\t")) + rng.choice((l, l.title())) for l in rng.choices(lines, k=rng.randint(0, 6))) for i in range(30)}
@@ -137,10 +140,32 @@ def test_shared_lines_stay_in_the_last_document(spark, bits):
         left = [x for x in own if len(key(x)) < 20 or len(holders[key(x)]) < 3 or max(holders[key(x)]) == i]
         want[i] = ("\n".join(left), len(own), len(own) - len(left), hashlib.sha256("\n".join(left).encode()).hexdigest())
     docs = spark.createDataFrame([(i, t, "a", "b") for i, t in texts.items()], "doc_id bigint, text string, lines string, remaining string").repartition(4)
-    got = repeated_lines.without_repeated_lines(docs, bits=bits).select("row.doc_id", "remaining.*").collect()
+    got = repeated_lines.without_repeated_lines(docs, sent_bits=sent_bits).select("row.doc_id", "remaining.*").collect()
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_filters_grow_with_the_lines(spark, monkeypatch):
+    """Few lines that occur once become suspects, however many there are and however often tasks send theirs."""
+    monkeypatch.setattr(repeated_lines, "FLUSH", 500)
+    sizes = []
+    for n in (40, 400):
+        rows = [(i, "\n".join(f"line {j} of document {i} stands alone" for j in range(50)) + f"\nline {i % 10} stands in several documents") for i in range(n)]
+        words = repeated_lines.suspects(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(6), "text", 20, 1 << 26)
+        alone = [f"line {j} of document {i} stands alone".encode() for i in range(n) for j in range(50)]
+        shared = [f"line {i} stands in several documents".encode() for i in range(10)]
+        assert repeated_lines.has(words, repeated_lines.positions(shared, len(words) << 6)).all()
+        assert repeated_lines.has(words, repeated_lines.positions(alone, len(words) << 6)).mean() < 0.05
+        sizes.append(len(words))
+    assert sizes[1] > sizes[0]
+
+
+def test_texts_that_lose_nothing_are_told_apart(spark):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x").alias("row"))
+    whole, cut = repeated_lines.parted(rows, rows.where("doc_id % 10 = 0").select("doc_id"))
+    assert {r.doc_id for r in cut.collect()} >= set(range(0, 2000, 10)) and cut.count() < 400
+    assert whole.count() + cut.count() == 2000
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     rows = [(None, "one line that is long enough"), (1, "one line that is long enough"), (1, "one line that is long enough"), (2, "one line that is long enough")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
