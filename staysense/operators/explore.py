@@ -121,7 +121,8 @@ def rate_distribution(rates: DataFrame) -> DataFrame:
         r, "net_rate_inr", [0.25, 0.5, 0.75], ["standard_room_type"], ["q1", "median", "q3"]
     )
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = r.join(q, "standard_room_type")
+    # One row per room type: a shuffle would send all quotes of a type to one task.
+    j = r.join(F.broadcast(q), "standard_room_type")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     x = F.col("net_rate_inr")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from staysense.operators import explore
 from staysense.operators.quantiles import exact_quantiles
 
 
@@ -19,3 +20,10 @@ def rates(spark):
 def test_quantiles_send_brackets_to_the_values_not_values_to_one_task(rates):
     plan = planned(exact_quantiles(rates, "net_rate_inr", [0.5], ["standard_room_type"]))
     assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan and "SortMergeJoin" not in plan
+
+
+def test_quotes_of_a_room_type_are_not_gathered_to_find_outliers(rates):
+    found = explore.rate_distribution(rates)
+    plan = planned(found)
+    assert "BuildLeft" not in plan and "SortMergeJoin" not in plan
+    assert {r.standard_room_type: r.outliers for r in found.collect()} == {"R0": 1, "R1": 0}
