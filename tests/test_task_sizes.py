@@ -1,8 +1,10 @@
 """Plans that keep a task's share of the rows small however large the tables are."""
 
+import datetime as dt
+
 import pytest
 
-from staysense.operators import explore
+from staysense.operators import cleaning, explore
 from staysense.operators.quantiles import exact_quantiles
 
 
@@ -27,3 +29,12 @@ def test_quotes_of_a_room_type_are_not_gathered_to_find_outliers(rates):
     plan = planned(found)
     assert "BuildLeft" not in plan and "SortMergeJoin" not in plan
     assert {r.standard_room_type: r.outliers for r in found.collect()} == {"R0": 1, "R1": 0}
+
+
+@pytest.mark.parametrize("once", [cleaning.daily_rows, cleaning.distinct_rows])
+def test_repeated_rows_are_compared_after_a_shuffle(spark, once):
+    day = dt.date(2025, 1, 1)
+    df = spark.createDataFrame([("H1", "C", day), ("H1", "C", day), ("H2", "C", day)], "property_id string, city string, date date")
+    plan = planned(once(df))
+    assert plan.rfind("Exchange") > plan.rfind("Aggregate") > 0
+    assert sorted(r.property_id for r in once(df).collect()) == ["H1", "H2"]
