@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysense.functions.columns import normalized_decision
-from staysense.sources.schemas import TABLES
+from staysense.streaming.quotes import arriving_files
 
 COPIED = ("rebooking_eval_id", "booking_id", "new_supplier", "evaluation_date", "savings_inr")
 
@@ -30,7 +30,7 @@ def followed_decisions(evaluations: DataFrame, executions: DataFrame, days: int
     return decided.join(moved, (F.col("rebooking_eval_id") == F.col("of")) & in_time, "left_outer").select(*COPIED, "executed_at")
 
 
-def follow_decisions(spark: SparkSession, evaluations_dir: str, executions_dir: str, out_dir: str, progress_dir: str, days: int = 7, files_per_batch: int = 1) -> DataFrame:
+def follow_decisions(spark: SparkSession, evaluations_dir: str, executions_dir: str, out_dir: str, progress_dir: str, days: int = 7, files_per_batch: int | None = 1) -> DataFrame:
     """Read everything that has arrived in the two folders, and return the decisions settled so far.
 
     Progress is kept in ``progress_dir``: a later call, or one after a stop,
@@ -38,7 +38,7 @@ def follow_decisions(spark: SparkSession, evaluations_dir: str, executions_dir:
     with the earliest attempt in time, or 'overdue'.
     """
     sides = [
-        spark.readStream.schema(TABLES[table].schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        arriving_files(spark, table, folder, files_per_batch)
         for table, folder in (("rebooking_evaluations", evaluations_dir), ("rebooking_executions", executions_dir))
     ]
     found = followed_decisions(*sides, days=days)

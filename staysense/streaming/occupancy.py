@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staysense.operators.cleaning import fill_medians
 from staysense.operators.features import occupancy_rates
-from staysense.sources.schemas import TABLES
+from staysense.streaming.quotes import arriving_files
 
 KEPT_DAYS = 30
 MEASURES = ("occupancy_rate", "conversion_rate", "booking_velocity", "rooms_sold", "sold_out_flag")
@@ -59,13 +59,13 @@ def occupancy_stream(reports: DataFrame, fills: Mapping[str, float]) -> DataFram
     return measured.select("property_id", "date", *MEASURES).groupBy("property_id").applyInPandasWithState(add_days, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def keep_features(spark: SparkSession, landing_dir: str, out_dir: str, progress_dir: str, fills: Mapping[str, float], files_per_batch: int = 1) -> DataFrame:
+def keep_features(spark: SparkSession, landing_dir: str, out_dir: str, progress_dir: str, fills: Mapping[str, float], files_per_batch: int | None = 1) -> DataFrame:
     """Read all daily reports that have arrived in a folder, add their features to a table, and return it.
 
     Progress is kept in ``progress_dir``: a later call, or one after a stop,
     goes on where the last one ended.
     """
-    arrived = spark.readStream.schema(TABLES["property_daily"].schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    arrived = arriving_files(spark, "property_daily", landing_dir, files_per_batch)
     written = occupancy_stream(arrived, fills).writeStream.option("checkpointLocation", progress_dir).format("parquet").trigger(availableNow=True)
     written.start(out_dir).awaitTermination()
     return spark.read.schema(OUTPUT).parquet(out_dir)
