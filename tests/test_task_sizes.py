@@ -6,6 +6,7 @@ import pytest
 
 from staysense.operators import cleaning, explore
 from staysense.operators.quantiles import exact_quantiles
+from staysense.plans.models import Forecasters
 
 
 def planned(df) -> str:
@@ -38,3 +39,7 @@ def test_repeated_rows_are_compared_after_a_shuffle(spark, once):
     plan = planned(once(df))
     assert plan.rfind("Exchange") > plan.rfind("Aggregate") > 0
     assert sorted(r.property_id for r in once(df).collect()) == ["H1", "H2"]
+
+
+def test_sellout_labels_are_not_broadcast(spark, tiny):
+    assert "SortMergeJoin [property_id" in planned(Forecasters(spark, tiny).labelled_sellouts())
