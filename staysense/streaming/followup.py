@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysense.functions.columns import normalized_decision
+from staysense.session import state_by_cores
 from staysense.streaming.quotes import arriving_files
 
 COPIED = ("rebooking_eval_id", "booking_id", "new_supplier", "evaluation_date", "savings_inr")
@@ -42,7 +43,9 @@ def follow_decisions(spark: SparkSession, evaluations_dir: str, executions_dir:
         for table, folder in (("rebooking_evaluations", evaluations_dir), ("rebooking_executions", executions_dir))
     ]
     found = followed_decisions(*sides, days=days)
-    found.writeStream.option("checkpointLocation", progress_dir).format("parquet").trigger(availableNow=True).start(out_dir).awaitTermination()
+    with state_by_cores(spark):
+        query = found.writeStream.option("checkpointLocation", progress_dir).format("parquet").trigger(availableNow=True).start(out_dir)
+    query.awaitTermination()
     settled = spark.read.schema(found.schema).parquet(out_dir).groupBy(*COPIED).agg(F.min("executed_at").alias("executed_at"))
     status = F.when(F.col("executed_at").isNull(), "overdue").otherwise("executed")
     return settled.select(*COPIED, status.alias("status"), "executed_at")
