@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staysense.operators.cleaning import fill_medians
 from staysense.operators.features import occupancy_rates
+from staysense.session import state_by_cores
 from staysense.streaming.quotes import arriving_files
 
 KEPT_DAYS = 30
@@ -67,5 +68,7 @@ def keep_features(spark: SparkSession, landing_dir: str, out_dir: str, progress_
     """
     arrived = arriving_files(spark, "property_daily", landing_dir, files_per_batch)
     written = occupancy_stream(arrived, fills).writeStream.option("checkpointLocation", progress_dir).format("parquet").trigger(availableNow=True)
-    written.start(out_dir).awaitTermination()
+    with state_by_cores(spark):
+        query = written.start(out_dir)
+    query.awaitTermination()
     return spark.read.schema(OUTPUT).parquet(out_dir)

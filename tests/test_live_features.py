@@ -1,6 +1,7 @@
 """Streams of daily reports and of rebookings, stopped and restarted between files."""
 
 import datetime as dt
+from pathlib import Path
 
 from staysense.operators import features
 from staysense.session import new_run_dir
@@ -57,3 +58,16 @@ def test_decisions_are_settled_once_across_restarts(spark):
     got = {r.rebooking_eval_id: (r.status, r.executed_at and (r.executed_at - dt.datetime(2025, 2, 3)).days) for r in found.collect()}
     assert found.count() == len(got)
     assert got == {"in-time": ("executed", 3), "late": ("overdue", None), "failed": ("overdue", None), "early-attempt": ("executed", 2), "next": ("executed", 4)}
+
+
+def test_state_is_spread_by_cores_not_by_shuffle_partitions(spark):
+    root, usual = new_run_dir(spark, "test-state"), spark.conf.get("spark.sql.shuffle.partitions")
+    land(spark, "property_daily", [{"property_id": "H1", "date": dt.date(2025, 1, 1), "base_inventory_rooms": 10, "rooms_sold": 3}], f"{root}/in")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        occupancy.keep_features(spark, f"{root}/in", f"{root}/out", f"{root}/progress", {})
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in Path(root.removeprefix("file:"), "progress", "state", "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
