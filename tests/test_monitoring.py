@@ -3,8 +3,14 @@
 import datetime as dt
 
 from compare import duck, sql_text
+from pyspark.sql import functions as F
+from staysense.operators.blocking import blocking_score
 from staysense.operators.integrity import upsert_columns
+from staysense.operators.replay import prices_by_week
 from staysense.plans import monitoring
+from staysense.plans.blocking import candidates_frame
+from staysense.plans.inputs import Inputs
+from staysense.sources.catalog import Catalog
 
 WEEK = dt.date(2026, 1, 12)
 MINIMA = (0.5, 0.6, 0.7)
@@ -30,6 +36,37 @@ def test_backtest_scores_a_week_on_earlier_rows_only(spark, tiny):
     assert found[0.5]["selected"] > 0 and sold
 
 
+def test_all_weeks_of_a_backtest_share_one_job(spark, tiny):
+    """A week's choices are those of its own earlier tables, and no week starts jobs of its own."""
+    weeks = [dt.date(2024, 3, 4), dt.date(2025, 10, 6), WEEK]
+    spark.sparkContext.setJobGroup("planned", "")
+    found = monitoring.blocking_backtest(spark, tiny, weeks, MINIMA)
+    # Planning only looks up the schemas of the six tables.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("planned")) <= 6
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    selected = {(r["week_start"], r["min_score"]): r["selected"] for r in found.collect()}
+    for week in weeks:
+        scored = blocking_score(candidates_frame(Inputs(spark, Catalog(spark, tiny).before(week)))).where("sellout_prob >= 0.4 OR demand >= 1.3").collect()
+        for minimum in MINIMA:
+            assert selected[week, minimum] == sum(r["total_score"] is not None and r["total_score"] >= minimum for r in scored)
+    assert len({selected[w, 0.5] for w in weeks}) > 1
+
+
+def test_a_week_sees_the_last_scrape_before_it(spark):
+    quotes = [
+        ("2026-01-01", 100.0, "2026-01-01"), ("2026-01-01", 300.0, "2026-01-08"),
+        ("2026-01-02", None, "2026-01-02"), ("2026-01-03", 500.0, "2026-01-20"), ("2026-01-06", 900.0, "2026-01-06"),
+    ]
+    columns = "property_id string, supplier_id string, standard_room_type string, meal_plan string, snapshot_date string, net_rate_inr double, captured_at string"
+    df = spark.createDataFrame([("h", "s", "r", "m", *q) for q in quotes], columns)
+    df = df.withColumns({"snapshot_date": F.to_date("snapshot_date"), "captured_at": F.to_timestamp("captured_at")})
+    found = prices_by_week(df, [dt.date(2026, 1, 5), dt.date(2026, 1, 12)]).orderBy("week_start", "date").collect()
+    # Nulls get the median of what the week knows: 100, then 100, 300 and 900.
+    assert [(r["week_start"].day, r["date"].day, r["net_rate_inr"]) for r in found] == [
+        (5, 1, 100.0), (5, 2, 100.0), (12, 1, 300.0), (12, 2, 300.0), (12, 6, 900.0),
+    ]
+
+
 def test_upsert_changes_only_the_supplied_columns(spark):
     target = spark.createDataFrame([("a", "x", 1), ("b", " y ", None), (None, "z", 3)], "id string, note string, rooms int")
     source = spark.createDataFrame([("a", None), ("c", 7)], "id string, rooms int")
